@@ -248,18 +248,18 @@ def comorbidity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cohorts.comorbidity_histogram(age_band_cohort(spark, source_dir))
 
 
-COMORBIDITY_HISTOGRAM_SQL = f"""
-WITH {_COHORT_CTE},
+_COMORBIDITY_HIST_PARTS = """
 long AS (SELECT age_band, 'severity' AS metric, avg_severity AS v FROM cohort
          UNION ALL SELECT age_band, 'mortality', avg_mortality FROM cohort),
 binned AS (SELECT age_band, metric, CASE WHEN v >= 0 AND v < 4 THEN CAST(floor(v) AS INTEGER) WHEN v = 4 THEN 3 END AS bin
            FROM long),
-c AS (SELECT age_band, metric, bin, count(*) AS n FROM binned WHERE bin IS NOT NULL GROUP BY ALL),
+cc AS (SELECT age_band, metric, bin, count(*) AS n FROM binned WHERE bin IS NOT NULL GROUP BY ALL),
 grid AS (SELECT DISTINCT c0.age_band, m.metric, CAST(b.range AS INTEGER) AS bin
-         FROM cohort c0, (VALUES ('severity'), ('mortality')) m(metric), range(0, 4) b)
-SELECT g.age_band, g.metric, g.bin, CAST(COALESCE(c.n, 0) AS BIGINT) AS rows
-FROM grid g LEFT JOIN c ON c.age_band = g.age_band AND c.metric = g.metric AND c.bin = g.bin
-"""
+         FROM cohort c0, (VALUES ('severity'), ('mortality')) m(metric), range(0, 4) b),
+ch AS (SELECT g.age_band, g.metric, g.bin, CAST(COALESCE(cc.n, 0) AS BIGINT) AS rows
+       FROM grid g LEFT JOIN cc ON cc.age_band = g.age_band AND cc.metric = g.metric AND cc.bin = g.bin)"""
+
+COMORBIDITY_HISTOGRAM_SQL = f"WITH {_COHORT_CTE}, {_COMORBIDITY_HIST_PARTS} SELECT * FROM ch"
 
 
 def age_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,18 +267,21 @@ def age_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cohorts.age_histogram(age_band_cohort(spark, source_dir))
 
 
-AGE_HISTOGRAM_SQL = f"""
-WITH {_COHORT_CTE},
+_AGE_HIST_PARTS = """
 r AS (SELECT age_band, min(age) AS lo, max(age) AS hi,
              greatest(1, CAST(ceil((max(age) - min(age)) / 5.0) AS INTEGER)) AS nb FROM cohort GROUP BY 1),
 v AS (SELECT c.age_band, least(CAST(floor((c.age - r.lo) / 5.0) AS INTEGER), r.nb - 1) AS bin
       FROM cohort c JOIN r ON c.age_band = r.age_band),
 n AS (SELECT age_band, bin, count(*) AS n FROM v GROUP BY ALL),
-g AS (SELECT age_band, lo, unnest(range(0, nb)) AS bin FROM r)
-SELECT g.age_band, CAST(g.bin AS INTEGER) AS bin, g.lo + 5.0 * g.bin AS bin_start, g.lo + 5.0 * (g.bin + 1) AS bin_end,
-       CAST(COALESCE(n.n, 0) AS BIGINT) AS rows
-FROM g LEFT JOIN n ON n.age_band = g.age_band AND n.bin = g.bin
-"""
+g AS (SELECT age_band, lo, unnest(range(0, nb)) AS bin FROM r),
+ah AS (SELECT g.age_band, CAST(g.bin AS INTEGER) AS bin, g.lo + 5.0 * g.bin AS bin_start,
+              g.lo + 5.0 * (g.bin + 1) AS bin_end, CAST(COALESCE(n.n, 0) AS BIGINT) AS rows
+       FROM g LEFT JOIN n ON n.age_band = g.age_band AND n.bin = g.bin)"""
+
+AGE_HISTOGRAM_SQL = f"WITH {_COHORT_CTE}, {_AGE_HIST_PARTS} SELECT * FROM ah"
+
+# The cohort with both histograms (ch, ah) and the age-bin ranges (r), for queries that place stays in them.
+COHORT_HISTOGRAMS_CTE = f"{_COHORT_CTE}, {_COMORBIDITY_HIST_PARTS}, {_AGE_HIST_PARTS}"
 
 
 def cohort_reference_values(spark: SparkSession, source_dir: str) -> DataFrame:
