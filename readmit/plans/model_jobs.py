@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readmit.functions.categories import FEATURE_ORDER, TRAINING_CODEBOOK, codebook_arity
+from readmit.functions.keyed_random import keyed_uniform_sql
 from readmit.model.features import encode_categories, feature_array, feature_vectors, is_complete, to_vector
 from readmit.model.forest import VEC, fit_forest, forest_probability, score_stays, scoring_pipeline, with_tree_outputs
 from readmit.model.metrics import auc_by_score_table, auc_roc
 from readmit.model.smote import smote_balance as _smote
 from readmit.operators.sampling import with_split
+from readmit.plans.sql_fragments import TRAINING_TABLE_CTE
 from readmit.plans.training_table import build_training_table, stay_features
 from readmit.session import dataset_tag, work_path
 from readmit.sources import versioned
@@ -83,6 +85,14 @@ def split_train_holdout(spark: SparkSession, source_dir: str) -> DataFrame:
     return train.unionByName(holdout)
 
 
+SPLIT_TRAIN_HOLDOUT_SQL = f"""
+WITH {TRAINING_TABLE_CTE}
+SELECT hadm_id, CASE WHEN {keyed_uniform_sql(SPLIT_SEED, 'hadm_id')} < {HOLDOUT_WEIGHTS[0]} THEN 'train' ELSE 'holdout' END
+       AS split, label
+FROM training
+"""
+
+
 def patient_level_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """90/10 split keyed on the patient, so all stays of a patient share a side."""
     table = _training_table(spark, source_dir)
@@ -91,6 +101,14 @@ def patient_level_split(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+PATIENT_LEVEL_SPLIT_SQL = f"""
+WITH {TRAINING_TABLE_CTE}
+SELECT hadm_id, subject_id,
+       CASE WHEN {keyed_uniform_sql(SPLIT_SEED, 'subject_id')} < {HOLDOUT_WEIGHTS[0]} THEN 'train' ELSE 'holdout' END AS split
+FROM training
+"""
+
+
 def _train_side_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encoded training side (hadm_id, features, label), checkpointed for repeated use."""
     train = _split_table(spark, source_dir).filter(F.col("split") == "train").drop("split")
