@@ -29,12 +29,20 @@ def new_version(order_key: int | None = None, suffix: str | None = None) -> str:
     return f"{key:020d}-{suffix if suffix is not None else uuid.uuid4().hex[:8]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def commits(spark: SparkSession, base: str) -> DataFrame | None:
     """The commit log of ``base``, or None when nothing was committed yet."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).json(f"{base}/_commits")
-    except Exception:  # the folder does not exist yet
+    log = f"{base}/_commits"
+    if not path_exists(spark, log):
         return None
+    return spark.read.schema(COMMIT_SCHEMA).json(log)
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:

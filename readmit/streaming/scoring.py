@@ -23,6 +23,7 @@ from readmit.model.forest import score_stays
 from readmit.plans.model_jobs import load_model
 from readmit.plans.training_table import stay_features
 from readmit.session import dataset_tag, work_path
+from readmit.sources import versioned
 from readmit.sources.tables import DISCHARGE_BATCHES, read_table
 
 OUTPUT_SCHEMA = "batch_id long, hadm_id long, readmission_risk double"
@@ -80,7 +81,7 @@ def score_batches_stream(spark: SparkSession, source_dir: str, stream_dir: str |
 
 
 def scored_output(spark: SparkSession, base: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{base}/data").select("batch_id", "hadm_id", "readmission_risk")
-    except Exception:  # nothing has been written yet
+    """Everything the stream has written so far."""
+    if not versioned.path_exists(spark, f"{base}/data"):
         return spark.createDataFrame([], OUTPUT_SCHEMA)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{base}/data").select("batch_id", "hadm_id", "readmission_risk")
