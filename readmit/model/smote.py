@@ -7,18 +7,13 @@ minority rows (Euclidean distance over the unscaled features), and emit
 categorical codes are then rounded half to even, so a synthetic row always
 carries a valid code.
 
-Distributed neighbour search.  An exact all-pairs search is quadratic in
-the minority size, so candidates come from sorted orders instead: the
-minority rows are sorted along several random projections, and each row
-takes the ``window`` rows on either side in every order as candidates.
-Positions along a projection are computed without a single-task sort (rows
-are cut into quantile buckets, numbered inside each bucket, and offset by
-the running total of bucket sizes).  Candidate pairs are bounded by
-``2 * window * projections`` per row, and exact distances pick the ``k``
-nearest among them, ties broken by key.  Nearby rows in space are nearby
-along most projections, so the chosen neighbours agree with an exact search
-for the great majority of rows; the tests measure that agreement against
-brute force.
+Distributed neighbour search (see :func:`nearest_neighbours`).  The
+neighbours are exact.  Identical rows are collapsed first; a cheap upper
+bound on each vector's k-th neighbour distance comes from sorted orders
+along random projections; then every vector within that bound is found
+with a bucketed band join on the distance to a pivot, which the triangle
+inequality makes complete.  No all-pairs join is formed: each vector meets
+only the vectors in its distance band.
 
 All random choices are keyed draws, so the output does not depend on
 partitioning.
@@ -36,8 +31,8 @@ from readmit.functions.keyed_random import keyed_uniform
 from readmit.model.features import is_complete
 
 K_NEIGHBOURS = 5
-PROJECTIONS = 6
-WINDOW = 8
+PROJECTIONS = 3
+WINDOW = 6
 ROUNDED_FEATURES = 6  # the categorical codes lead the vector
 N_FEATURES = 9
 ROWS_PER_BUCKET = 20_000
@@ -78,6 +73,29 @@ def sorted_positions(df: DataFrame, value: str, key: str, buckets: int) -> DataF
     )
 
 
+def _sq_dist(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+
+
+def _window_candidates(vectors: DataFrame, projections: int, window: int, seed: int, rows: int,
+                       n_features: int) -> DataFrame:
+    """Candidate pairs ``(_x, _y)`` of distinct vectors that sit close in sorted orders along random projections."""
+    rng = random.Random(seed)
+    buckets = _buckets_for(rows)
+    candidates = None
+    for p in range(projections):
+        weights = [rng.gauss(0.0, 1.0) for _ in range(n_features)]
+        proj = _projection(F.col("features"), weights)
+        ranked = sorted_positions(vectors.select("vkey", "features", proj.alias("_proj")), "_proj", "vkey", buckets)
+        probes = ranked.select(
+            F.col("vkey").alias("_x"),
+            F.explode(F.array(*[F.col("_pos") + F.lit(d) for d in range(-window, window + 1) if d != 0])).alias("_pos"),
+        )
+        pairs = probes.join(ranked.select(F.col("vkey").alias("_y"), "_pos"), "_pos").select("_x", "_y")
+        candidates = pairs if candidates is None else candidates.unionByName(pairs)
+    return candidates
+
+
 def nearest_neighbours(
     minority: DataFrame,
     k: int = K_NEIGHBOURS,
@@ -88,36 +106,93 @@ def nearest_neighbours(
     rows: int | None = None,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
-    """``(key, j, nb_key, nb_features)``: up to ``k`` near minority neighbours of every row, ``j = 0..k-1``."""
-    rng = random.Random(seed)
+    """Exact ``k`` nearest other rows of every distinct minority vector.
+
+    Returns ``(vkey, j, nb_features)`` with ``j = 0..k-1``: slot ``j`` of the
+    ``k`` nearest rows, nearest first (a vector's own duplicates come first,
+    at distance 0; ties beyond that are broken by key).  ``vkey`` is the
+    smallest key holding the vector.
+
+    1. Identical rows are collapsed into distinct vectors with a multiplicity,
+       so a vector repeated on a third of the rows is one row here.
+    2. An upper bound ``r`` on each vector's k-th neighbour distance comes
+       from a few sorted orders along random projections (bounded
+       candidates per vector).
+    3. Every vector within ``r`` is then found exactly: vectors are bucketed
+       by their distance ``t`` to a pivot, each vector probes the buckets
+       covering ``[t - r, t + r]`` (by the triangle inequality no vector
+       outside can be within ``r``), and exact distances keep the pairs
+       within ``r``.  The work per vector follows the number of vectors in
+       its band, which shrinks as the data gets denser.
+    """
+    vectors = minority.groupBy("features").agg(F.count(F.lit(1)).alias("mult"), F.min(key).alias("vkey"))
+    vectors = vectors.checkpoint()
+    n_vec = vectors.count()
     rows = minority.count() if rows is None else rows
-    buckets = _buckets_for(rows)
-    candidates = None
-    for p in range(projections):
-        weights = [rng.gauss(0.0, 1.0) for _ in range(n_features)]
-        # A tiny keyed jitter separates exact duplicates so quantile buckets can split them.
-        proj = _projection(F.col("features"), weights) + keyed_uniform(f"{seed}-{p}", F.col(key)) * F.lit(1e-9)
-        ranked = sorted_positions(minority.select(key, "features", proj.alias("_proj")), "_proj", key, buckets)
-        ranked = ranked.select(key, "features", "_pos")
-        probes = ranked.select(
-            F.col(key).alias("_x"),
-            F.col("features").alias("_xf"),
-            F.explode(F.array(*[F.col("_pos") + F.lit(d) for d in range(-window, window + 1) if d != 0])).alias("_pos"),
-        )
-        pairs = probes.join(ranked.withColumnRenamed(key, "_y").withColumnRenamed("features", "_yf"), "_pos")
-        pairs = pairs.select("_x", "_xf", "_y", "_yf")
-        candidates = pairs if candidates is None else candidates.unionByName(pairs)
-    dist = F.aggregate(
-        F.zip_with(F.col("_xf"), F.col("_yf"), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
+    mult = vectors.select("vkey", "mult")
+
+    # Upper bound on the k-th neighbour distance from windowed candidates.
+    cand = _window_candidates(vectors, projections, window, seed, n_vec, n_features).distinct()
+    feats = vectors.select("vkey", "features")
+    cand = (
+        cand.join(feats.withColumnRenamed("vkey", "_x").withColumnRenamed("features", "_xf"), "_x")
+        .join(feats.withColumnRenamed("vkey", "_y").withColumnRenamed("features", "_yf"), "_y")
+        .join(mult.withColumnRenamed("vkey", "_y").withColumnRenamed("mult", "_ym"), "_y")
+        .select("_x", "_y", "_ym", _sq_dist(F.col("_xf"), F.col("_yf")).alias("_d"))
+    )
+    own = vectors.select(F.col("vkey").alias("_x"), F.col("vkey").alias("_y"),
+                         (F.col("mult") - F.lit(1)).alias("_ym"), F.lit(0.0).alias("_d"))
+    both = cand.unionByName(own)
+    order = Window.partitionBy("_x").orderBy("_d", "_y")
+    bound = (
+        both.withColumn("_cum", F.sum("_ym").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .filter(F.col("_cum") >= F.lit(k))
+        .groupBy("_x").agg(F.min("_d").alias("_r2"))
+    )
+    # Vectors whose windows never reached k rows search the whole space.
+    lo_hi = vectors.select(F.posexplode("features").alias("i", "v")).groupBy("i").agg(
+        F.min("v").alias("lo"), F.max("v").alias("hi"))
+    spans = {r["i"]: (r["lo"], r["hi"]) for r in lo_hi.collect()}
+    lo = [spans[i][0] for i in range(n_features)]
+    diameter2 = sum((spans[i][1] - spans[i][0]) ** 2 for i in range(n_features))
+    radius = vectors.select("vkey").join(bound.withColumnRenamed("_x", "vkey"), "vkey", "left").select(
+        "vkey", F.sqrt(F.coalesce(F.col("_r2"), F.lit(float(diameter2)))).alias("_r")
+    )
+
+    # Exact search inside the radius: bucketed band join on the distance to a pivot.
+    pivot = F.array(*[F.lit(float(v)) for v in lo])
+    with_t = vectors.withColumn("_t", F.sqrt(_sq_dist(F.col("features"), pivot)))
+    typical = radius.agg(F.percentile_approx("_r", 0.5).alias("m")).first()["m"] or 1.0
+    width = max(float(typical), 1e-6)
+    probes = with_t.join(radius, "vkey").select(
+        F.col("vkey").alias("_x"), F.col("features").alias("_xf"), F.col("_t").alias("_xt"), "_r",
+        F.explode(F.sequence(
+            F.floor((F.col("_t") - F.col("_r")) / F.lit(width)).cast("long"),
+            F.floor((F.col("_t") + F.col("_r")) / F.lit(width)).cast("long"),
+        )).alias("_b"),
+    )
+    targets = with_t.select(
+        F.col("vkey").alias("_y"), F.col("features").alias("_yf"), F.col("_t").alias("_yt"),
+        F.col("mult").alias("_ym"), F.floor(F.col("_t") / F.lit(width)).cast("long").alias("_b"),
+    )
+    near = (
+        probes.join(targets, "_b")
+        .filter((F.col("_x") != F.col("_y")) & (F.abs(F.col("_xt") - F.col("_yt")) <= F.col("_r")))
+        .withColumn("_d", _sq_dist(F.col("_xf"), F.col("_yf")))
+        .filter(F.col("_d") <= F.col("_r") * F.col("_r") + F.lit(1e-9))
+        .select("_x", "_y", "_ym", "_d", "_yf")
     )
-    # A pair found along several projections repeats with the same distance;
-    # dense_rank gives the repeats one rank, and the dedupe below reuses the
-    # window's partitioning on _x, so it adds no shuffle.
-    scored = candidates.withColumn("_d", dist)
-    ranked_nb = scored.withColumn("j", F.dense_rank().over(Window.partitionBy("_x").orderBy("_d", "_y")) - F.lit(1))
-    return ranked_nb.filter(F.col("j") < k).dropDuplicates(["_x", "j"]).select(
-        F.col("_x").alias(key), F.col("j").cast("int"), F.col("_y").alias("nb_key"), F.col("_yf").alias("nb_features")
+    own_rows = vectors.select(F.col("vkey").alias("_x"), F.col("vkey").alias("_y"), (F.col("mult") - F.lit(1)).alias("_ym"),
+                              F.lit(0.0).alias("_d"), F.col("features").alias("_yf"))
+    ranked = near.unionByName(own_rows).filter(F.col("_ym") > 0).withColumn(
+        "_hi", F.sum("_ym").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    ).withColumn("_lo", F.col("_hi") - F.col("_ym"))
+    # Spread each neighbour vector over the row slots it fills among the first k.
+    slots = ranked.filter(F.col("_lo") < F.lit(k)).select(
+        F.col("_x").alias("vkey"), "_yf",
+        F.explode(F.sequence(F.col("_lo"), F.least(F.col("_hi"), F.lit(k)) - F.lit(1))).alias("j"),
     )
+    return slots.select("vkey", F.col("j").cast("int"), F.col("_yf").alias("nb_features"))
 
 
 def smote_balance(
@@ -158,12 +233,13 @@ def smote_balance(
         synth = parents.select(F.col("_xf").alias("features"))
     else:
         nbs = nearest_neighbours(minority, k_eff, projections, window, seed, key, rows=m)
-        nb_count = nbs.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
-        parents = parents.join(nb_count.withColumnRenamed(key, "_x"), "_x", "left")
         parents = parents.withColumn(
-            "j", F.floor(keyed_uniform(f"{seed}-j", F.col("_i")) * F.coalesce(F.col("_k"), F.lit(1))).cast("int")
+            "j", F.floor(keyed_uniform(f"{seed}-j", F.col("_i")) * F.lit(float(k_eff))).cast("int")
         )
-        joined = parents.join(nbs.withColumnRenamed(key, "_x"), ["_x", "j"], "left")
+        # Parents find their neighbour slots through their vector (rows with equal features share one).
+        joined = parents.join(nbs.withColumnRenamed("vkey", "_vk").join(
+            minority.groupBy("features").agg(F.min(key).alias("_vk")).withColumnRenamed("features", "_xf"), "_vk"
+        ), ["_xf", "j"], "left")
         g = keyed_uniform(f"{seed}-g", F.col("_i"))
         y = F.coalesce(F.col("nb_features"), F.col("_xf"))
         mixed = F.zip_with(F.col("_xf"), y, lambda a, b: a + g * (b - a))
