@@ -31,8 +31,8 @@ from readmit.functions.keyed_random import keyed_uniform
 from readmit.model.features import is_complete
 
 K_NEIGHBOURS = 5
-PROJECTIONS = 3
-WINDOW = 6
+PROJECTIONS = 2
+WINDOW = 8
 ROUNDED_FEATURES = 6  # the categorical codes lead the vector
 N_FEATURES = 9
 ROWS_PER_BUCKET = 20_000
@@ -73,8 +73,13 @@ def sorted_positions(df: DataFrame, value: str, key: str, buckets: int) -> DataF
     )
 
 
-def _sq_dist(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
+def _sq_dist(a: Column, b: Column, n: int = N_FEATURES) -> Column:
+    """Squared Euclidean distance of two feature arrays, written out element by element so it compiles to plain code."""
+    total = None
+    for i in range(n):
+        term = (a[i] - b[i]) * (a[i] - b[i])
+        total = term if total is None else total + term
+    return total
 
 
 def _window_candidates(vectors: DataFrame, projections: int, window: int, seed: int, rows: int,
@@ -157,7 +162,7 @@ def nearest_neighbours(
     diameter2 = sum((spans[i][1] - spans[i][0]) ** 2 for i in range(n_features))
     radius = vectors.select("vkey").join(bound.withColumnRenamed("_x", "vkey"), "vkey", "left").select(
         "vkey", F.sqrt(F.coalesce(F.col("_r2"), F.lit(float(diameter2)))).alias("_r")
-    )
+    ).checkpoint()
 
     # Exact search inside the radius: bucketed band join on the distance to a pivot.
     pivot = F.array(*[F.lit(float(v)) for v in lo])

@@ -62,8 +62,25 @@ def with_next_stay(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> D
 
     ``next_*`` are null for a patient's last stay.  ``num_admissions`` is the
     patient's number of stays.  All input columns are kept.
+
+    The hot-patient list is computed first (a partial aggregate; at most
+    ``rows / hot_rows`` rows reach the driver).  Without hot patients the
+    plan is a single window over ``subject_id``.
     """
-    hot = F.broadcast(hot_subjects(admissions, hot_rows))
+    hot_list = hot_subjects(admissions, hot_rows).collect()
+    if not hot_list:
+        w = Window.partitionBy("subject_id").orderBy("admittime", "hadm_id")
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return admissions.select(
+            *admissions.columns,
+            F.lead("hadm_id").over(w).alias("next_hadm_id"),
+            F.lead("admittime").over(w).alias("next_admittime"),
+            F.count(F.lit(1)).over(whole).alias("num_admissions"),
+        )
+    spark = admissions.sparkSession
+    hot = F.broadcast(spark.createDataFrame(
+        hot_list, "subject_id long, _hot_n long, _lo_s long, _hi_s long, _nb int"
+    ))
     span = F.col("_hi_s") - F.col("_lo_s") + F.lit(1)
     bucket = F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(
         F.least(
