@@ -243,9 +243,19 @@ def age_band_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
 AGE_BAND_COHORT_SQL = f"WITH {_COHORT_CTE} SELECT * FROM cohort"
 
 
+def stored_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The age-band cohort written once to the checkpoint folder.
+
+    Histogram jobs read the cohort several times (counts, bin ranges, the
+    grid of bands); a reliable checkpoint computes the modelling table once
+    instead of once per read.
+    """
+    return age_band_cohort(spark, source_dir).checkpoint()
+
+
 def comorbidity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unit-bin counts of mean severity and mortality per age band, empty bins included."""
-    return _cohorts.comorbidity_histogram(age_band_cohort(spark, source_dir))
+    return _cohorts.comorbidity_histogram(stored_cohort(spark, source_dir))
 
 
 _COMORBIDITY_HIST_PARTS = """
@@ -264,7 +274,7 @@ COMORBIDITY_HISTOGRAM_SQL = f"WITH {_COHORT_CTE}, {_COMORBIDITY_HIST_PARTS} SELE
 
 def age_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five-year age bins per band from the band's youngest age, empty bins included."""
-    return _cohorts.age_histogram(age_band_cohort(spark, source_dir))
+    return _cohorts.age_histogram(stored_cohort(spark, source_dir))
 
 
 _AGE_HIST_PARTS = """
@@ -286,4 +296,4 @@ COHORT_HISTOGRAMS_CTE = f"{_COHORT_CTE}, {_COMORBIDITY_HIST_PARTS}, {_AGE_HIST_P
 
 def cohort_reference_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each band's population as aligned value arrays in chunks of at most 10,000 stays."""
-    return _cohorts.cohort_reference_values(age_band_cohort(spark, source_dir))
+    return _cohorts.cohort_reference_values(stored_cohort(spark, source_dir))

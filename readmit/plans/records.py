@@ -125,7 +125,7 @@ def cohort_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     The histograms are tiny (three bands, at most a few dozen bins each), so
     they are broadcast to the records.
     """
-    cohort = modelling.age_band_cohort(spark, source_dir)
+    cohort = modelling.stored_cohort(spark, source_dir)
     comorb = F.broadcast(_cohorts.comorbidity_histogram(cohort))
     ages = _cohorts.age_histogram(cohort)
     ranges = F.broadcast(_cohorts.age_bin_ranges(cohort))
