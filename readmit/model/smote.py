@@ -108,7 +108,6 @@ def nearest_neighbours(
     window: int = WINDOW,
     seed: int = 1,
     key: str = "hadm_id",
-    rows: int | None = None,
     n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Exact ``k`` nearest other rows of every distinct minority vector.
@@ -132,8 +131,13 @@ def nearest_neighbours(
     """
     vectors = minority.groupBy("features").agg(F.count(F.lit(1)).alias("mult"), F.min(key).alias("vkey"))
     vectors = vectors.checkpoint()
-    n_vec = vectors.count()
-    rows = minority.count() if rows is None else rows
+    # One pass over the distinct vectors: their number and the range of every feature.
+    stats = vectors.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.min(F.col("features")[i]).alias(f"lo{i}") for i in range(n_features)],
+        *[F.max(F.col("features")[i]).alias(f"hi{i}") for i in range(n_features)],
+    ).first()
+    n_vec = int(stats["n"])
     mult = vectors.select("vkey", "mult")
 
     # Upper bound on the k-th neighbour distance from windowed candidates.
@@ -155,11 +159,8 @@ def nearest_neighbours(
         .groupBy("_x").agg(F.min("_d").alias("_r2"))
     )
     # Vectors whose windows never reached k rows search the whole space.
-    lo_hi = vectors.select(F.posexplode("features").alias("i", "v")).groupBy("i").agg(
-        F.min("v").alias("lo"), F.max("v").alias("hi"))
-    spans = {r["i"]: (r["lo"], r["hi"]) for r in lo_hi.collect()}
-    lo = [spans[i][0] for i in range(n_features)]
-    diameter2 = sum((spans[i][1] - spans[i][0]) ** 2 for i in range(n_features))
+    lo = [stats[f"lo{i}"] for i in range(n_features)]
+    diameter2 = sum((stats[f"hi{i}"] - stats[f"lo{i}"]) ** 2 for i in range(n_features))
     radius = vectors.select("vkey").join(bound.withColumnRenamed("_x", "vkey"), "vkey", "left").select(
         "vkey", F.sqrt(F.coalesce(F.col("_r2"), F.lit(float(diameter2)))).alias("_r")
     ).checkpoint()
@@ -237,7 +238,7 @@ def smote_balance(
     if k_eff <= 0:
         synth = parents.select(F.col("_xf").alias("features"))
     else:
-        nbs = nearest_neighbours(minority, k_eff, projections, window, seed, key, rows=m)
+        nbs = nearest_neighbours(minority, k_eff, projections, window, seed, key)
         parents = parents.withColumn(
             "j", F.floor(keyed_uniform(f"{seed}-j", F.col("_i")) * F.lit(float(k_eff))).cast("int")
         )

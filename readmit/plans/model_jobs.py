@@ -176,7 +176,7 @@ def load_model(spark: SparkSession, source_dir: str, train_if_missing: bool = Tr
     path = f"{base}/{version}"
     if path not in _MODELS:
         _MODELS[path] = PipelineModel.load(path)
-    note = versioned.commits(spark, base).filter(F.col("version") == version).first()["note"]
+    note = versioned.commit_entry(spark, base, version)["note"]
     return _MODELS[path], note
 
 

@@ -50,8 +50,7 @@ def publish_snapshot(records: DataFrame, base: str, version: str) -> tuple[DataF
     not rewrite a folder that readers may be using.
     """
     spark = records.sparkSession
-    log_df = versioned.commits(spark, base)
-    done = None if log_df is None else log_df.filter(F.col("version") == version).first()
+    done = versioned.commit_entry(spark, base, version)
     if done is not None:
         rows = int(done["rows"])
     else:

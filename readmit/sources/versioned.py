@@ -2,8 +2,8 @@
 
 A writer puts each new version of a table (or a saved model) in a fresh
 folder ``<base>/<version>`` and, only after that folder is complete,
-appends one row to the commit log ``<base>/_commits`` (a small JSON table
-written through Spark's own commit protocol).  Readers take the greatest
+writes a marker ``<base>/_commits/<version>.json`` (written under a hidden
+name, then renamed into place).  Readers take the greatest
 committed version.  A reader therefore sees either the old version or the
 new one, never a half-written folder, and no job ever overwrites a folder
 that another job may be reading.
@@ -14,13 +14,13 @@ ordering key (an event time in microseconds, or the publish time).
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version string, rows long, committed_at timestamp_ntz, note string"
 
 
 def new_version(order_key: int | None = None, suffix: str | None = None) -> str:
@@ -29,42 +29,78 @@ def new_version(order_key: int | None = None, suffix: str | None = None) -> str:
     return f"{key:020d}-{suffix if suffix is not None else uuid.uuid4().hex[:8]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the file system that holds it (local, HDFS, object store)."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it (local, HDFS, object store)."""
+    fs, hadoop_path = _fs(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def _commit_entries(spark: SparkSession, base: str) -> list[dict]:
+    fs, log = _fs(spark, f"{base}/_commits")
+    if not fs.exists(log):
+        return []
+    out = []
+    for status in fs.listStatus(log):
+        name = status.getPath().getName()
+        if not name.endswith(".json") or name.startswith((".", "_")):
+            continue
+        stream = fs.open(status.getPath())
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            out.append(json.loads(reader.readLine()))
+        finally:
+            stream.close()
+    return out
+
+
 def commits(spark: SparkSession, base: str) -> DataFrame | None:
-    """The commit log of ``base``, or None when nothing was committed yet."""
-    log = f"{base}/_commits"
-    if not path_exists(spark, log):
+    """The commit log of ``base`` as a small DataFrame, or None when nothing was committed yet."""
+    entries = _commit_entries(spark, base)
+    if not entries:
         return None
-    return spark.read.schema(COMMIT_SCHEMA).json(log)
+    rows = [(e["version"], e.get("rows"), e.get("note", "")) for e in entries]
+    return spark.createDataFrame(rows, "version string, rows long, note string")
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
     """Name of the greatest committed version, or None."""
-    log = commits(spark, base)
-    if log is None:
-        return None
-    row = log.agg(F.max("version").alias("v")).first()
-    return row["v"] if row else None
+    versions = [e["version"] for e in _commit_entries(spark, base)]
+    return max(versions) if versions else None
 
 
-def is_committed(spark: SparkSession, base: str, version: str) -> bool:
-    log = commits(spark, base)
-    return log is not None and log.filter(F.col("version") == version).limit(1).count() > 0
+def commit_entry(spark: SparkSession, base: str, version: str) -> dict | None:
+    """The commit marker of ``version`` (version, rows, note), or None when it is not committed."""
+    for e in _commit_entries(spark, base):
+        if e["version"] == version:
+            return e
+    return None
 
 
 def commit(spark: SparkSession, base: str, version: str, rows: int | None = None, note: str = "") -> None:
-    """Append one row to the commit log, making ``<base>/<version>`` visible to readers."""
-    entry = spark.createDataFrame(
-        [(version, rows, note)], "version string, rows long, note string"
-    ).select("version", "rows", F.localtimestamp().alias("committed_at"), "note")
-    entry.coalesce(1).write.mode("append").json(f"{base}/_commits")
+    """Make ``<base>/<version>`` visible: write its marker under ``_commits`` and rename it into place.
+
+    The marker is written under a hidden name and renamed, so a reader sees
+    either no marker or a complete one.
+    """
+    body = json.dumps({"version": version, "rows": rows, "note": note,
+                       "committed_at": time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime())})
+    fs, final = _fs(spark, f"{base}/_commits/{version}.json")
+    _, tmp = _fs(spark, f"{base}/_commits/.{version}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(body.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        fs.delete(tmp, False)
+        raise OSError(f"could not commit {version} under {base}")
 
 
 def publish(df: DataFrame, base: str, version: str | None = None, note: str = "") -> tuple[str, int]:

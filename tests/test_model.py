@@ -39,7 +39,7 @@ def test_nearest_neighbours_exact_with_duplicates(spark):
     X = np.array([d[1] for d in data])
     want = _brute_knn_dists(X, 5)
     got = {}
-    for r in nearest_neighbours(df.select("hadm_id", "features"), 5, rows=len(data)).collect():
+    for r in nearest_neighbours(df.select("hadm_id", "features"), 5).collect():
         got.setdefault(r["vkey"], []).append(r["nb_features"])
     by_vec = {}
     for i, d in enumerate(data):
