@@ -199,8 +199,11 @@ def _batch_stays(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataF
     batches = read_table(spark, source_dir, "discharge_batches")
     admissions = read_table(spark, source_dir, "admissions")
     pairs = batches.filter(F.col("hadm_id").isNotNull()).select("batch_id", "hadm_id").distinct()
-    known = pairs.join(admissions.select("hadm_id"), "hadm_id", "left_semi")
-    stays = admissions.join(known.select("hadm_id").distinct(), "hadm_id", "left_semi")
+    # An inner join (then a distinct on its small result) lets Spark broadcast
+    # the batch side; a semi-join could only build on the large stays table.
+    known_ids = pairs.select("hadm_id").distinct().join(admissions.select("hadm_id"), "hadm_id").distinct()
+    known = pairs.join(known_ids, "hadm_id")
+    stays = admissions.join(known_ids, "hadm_id", "left_semi")
     return known, stays
 
 

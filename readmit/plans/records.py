@@ -43,7 +43,10 @@ def batch_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     per_id = batches.groupBy("batch_id", "hadm_id").agg(
         F.count(F.lit(1)).alias("_draws"), F.min("requested_at").alias("_req")
     )
-    known_ids = admissions.select("hadm_id").distinct().withColumn("_known", F.lit(True))
+    # Known ids among the batch ids: an inner join lets Spark broadcast the
+    # (small) batch side instead of shuffling every stay id.
+    batch_ids = per_id.select("hadm_id").filter(F.col("hadm_id").isNotNull()).distinct()
+    known_ids = batch_ids.join(admissions.select("hadm_id"), "hadm_id").distinct().withColumn("_known", F.lit(True))
     tagged = per_id.join(known_ids, "hadm_id", "left")
     known = F.col("_known").isNotNull()
     return tagged.groupBy("batch_id").agg(
