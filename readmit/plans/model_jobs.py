@@ -307,13 +307,16 @@ def grid_search_forest(
     """
     base = _train_side_vectors(spark, source_dir).filter(is_complete(F.col("features")))
     largest = max(trees)
-    jobs = []
-    for r in range(repeats):
+
+    def prepare_repeat(r: int):
         split = with_split(base, VALIDATION_WEIGHTS, ("fit", "check"), seed=f"grid-{r}").checkpoint()
         fit_side = split.filter(F.col("split") == "fit").drop("split")
         check_side = split.filter(F.col("split") == "check").drop("split")
-        balanced = _smote(fit_side, seed=FOREST_SEED + r).checkpoint()
-        jobs += [(r, d, balanced, check_side) for d in depths]
+        return r, _smote(fit_side, seed=FOREST_SEED + r).checkpoint(), check_side
+
+    with ThreadPoolExecutor(FIT_THREADS) as pool:
+        prepared = list(pool.map(prepare_repeat, range(repeats)))
+    jobs = [(r, d, balanced, check_side) for r, balanced, check_side in prepared for d in depths]
 
     def one(job):
         r, depth, balanced, check_side = job
