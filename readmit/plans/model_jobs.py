@@ -22,7 +22,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmit.functions.categories import FEATURE_ORDER, TRAINING_CODEBOOK, codebook_arity
+from readmit.functions.categories import TRAINING_CODEBOOK, codebook_arity
 from readmit.functions.keyed_random import keyed_uniform_sql
 from readmit.model.features import encode_categories, feature_array, feature_vectors, is_complete, to_vector
 from readmit.model.forest import VEC, fit_forest, forest_probability, score_stays, scoring_pipeline, with_tree_outputs
@@ -341,7 +341,7 @@ def grid_search_forest(
 
 
 __all__ = [
-    "FEATURE_ORDER", "split_train_holdout", "patient_level_split", "smote_balance", "train_readmission_model",
+    "split_train_holdout", "patient_level_split", "smote_balance", "train_readmission_model",
     "load_model", "holdout_evaluation", "score_admissions", "bulk_score_stays", "score_probability",
     "scoring_features", "train_default_forest", "tune_forest_depth", "grid_search_forest",
 ]

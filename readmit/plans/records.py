@@ -20,7 +20,7 @@ from readmit.operators.patients import one_row_per_patient
 from readmit.operators.sampling import sample_with_replacement
 from readmit.plans import modelling
 from readmit.plans.model_jobs import score_admissions
-from readmit.plans.worklist import event_version, publish_snapshot, worklist_store, _micros
+from readmit.plans.worklist import epoch_micros, event_version, publish_snapshot, worklist_store
 from readmit.sources.tables import read_table
 
 ADMISSION_FIELDS = ["subject_id", "admission_type", "diagnosis", "insurance", "ethnicity", "language",
@@ -232,5 +232,5 @@ def refresh_worklist_from_batch(spark: SparkSession, source_dir: str, batch_id:
     scores = score_admissions(spark, source_dir).filter(F.col("batch_id") == F.lit(batch_id))
     scored = records.join(scores, ["batch_id", "hadm_id"], "left").drop("batch_id")
     snapshot, _ = publish_snapshot(scored, worklist_store(spark, source_dir),
-                                   event_version(_micros(requested_at), "b", batch_id))
+                                   event_version(epoch_micros(requested_at), "b", batch_id))
     return snapshot.select("hadm_id", "subject_id", "admittime", "dischtime", "dob", "age", "readmission_risk")

@@ -13,6 +13,7 @@ return small tables; sorts with a limit plan as distributed top-k.
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -65,10 +66,10 @@ def _latest_doc(record_docs: DataFrame) -> tuple | None:
     return None if row is None or row["k"] is None else (row["k"]["received_at"], row["k"]["doc_id"])
 
 
-def _micros(ts) -> int:
-    import datetime as _dt
-
-    return int((ts - _dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+def epoch_micros(ts: datetime.datetime) -> int:
+    """Microseconds from 1970-01-01 to a wall-clock timestamp, for version names."""
+    delta = ts - datetime.datetime(1970, 1, 1)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 
 
 def snapshot_records(record_docs: DataFrame, doc_id: int) -> DataFrame:
@@ -86,7 +87,7 @@ def refresh_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
         return spark.createDataFrame([], snapshot_schema())
     received_at, doc_id = latest
     snapshot, _ = publish_snapshot(snapshot_records(record_docs, doc_id), base,
-                                   event_version(_micros(received_at), "d", doc_id))
+                                   event_version(epoch_micros(received_at), "d", doc_id))
     return snapshot.select(*docs.RECORD_COLUMNS)
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmit.plans.worklist import _micros, event_version, publish_snapshot
+from readmit.plans.worklist import epoch_micros, event_version, publish_snapshot
 from readmit.session import dataset_tag, work_path
 from readmit.sources import documents as docs
 from readmit.sources import versioned
@@ -84,7 +84,7 @@ def worklist_snapshot_stream(spark: SparkSession, source_dir: str, stream_dir: s
         if row is None or row["k"] is None:
             return
         received_at, doc_id = row["k"]["received_at"], row["k"]["doc_id"]
-        version = event_version(_micros(received_at), "d", doc_id)
+        version = event_version(epoch_micros(received_at), "d", doc_id)
         current = versioned.latest_version(spark, store)
         if current is not None and current >= version:
             return
