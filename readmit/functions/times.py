@@ -12,14 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_FORMAT = "M/d/yyyy h:mm:ss a"
+# US form: month/day/year hour:minute:second AM|PM, one- or two-digit fields.
+US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
+
+
+def _us_time(text: Column) -> Column:
+    """Wall-clock time from the US form, built field by field (no time zone is involved)."""
+    part = [F.regexp_extract(text, US_PATTERN, i) for i in range(8)]
+    hour12 = part[4].try_cast("int")
+    hour = F.when(part[7] == "AM", F.when(hour12 == 12, F.lit(0)).otherwise(hour12)).otherwise(
+        F.when(hour12 == 12, F.lit(12)).otherwise(hour12 + F.lit(12))
+    )
+    built = F.try_make_timestamp_ntz(
+        part[3].try_cast("int"), part[1].try_cast("int"), part[2].try_cast("int"),
+        hour, part[5].try_cast("int"), part[6].try_cast("decimal(16,6)"),
+    )
+    return F.when(text.rlike(US_PATTERN) & hour12.between(1, 12), built)
 
 
 def parse_record_time(text: Column) -> Column:
     """A ``timestamp_ntz`` from either text form; null when unreadable."""
-    us = F.try_to_timestamp(text, F.lit(US_FORMAT)).cast("timestamp_ntz")
     iso = text.try_cast("timestamp_ntz")
-    return F.when(text.contains("/"), us).otherwise(iso)
+    return F.when(text.contains("/"), _us_time(text)).otherwise(iso)
 
 
 def format_record_time(ts: Column) -> Column:
