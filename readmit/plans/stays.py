@@ -324,3 +324,39 @@ FROM discharge_batches b
 JOIN admissions a ON a.hadm_id = b.hadm_id
 JOIN {_PATIENT_ONE_ROW} p ON p.subject_id = a.subject_id
 """
+
+
+def readmission_rates_by_insurance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30- and 90-day readmission counts and rates per insurance value (raw text, null its own group).
+
+    Same stays and pairing as :func:`readmission_rates_by_type`; insurance is
+    the other grouping the discharge dashboard filters by.
+    """
+    admissions, patients = _tables(spark, source_dir, "admissions", "patients")
+    stays = keep_living(episodes.eligible(episodes.with_gap(admissions)), patients)
+    return rates.readmission_rates(stays, ["insurance"], (30, 90))
+
+
+READMISSION_RATES_BY_INSURANCE_SQL = READMISSION_RATES_BY_TYPE_SQL.replace("admission_type", "insurance")
+
+
+def readmission_rates_by_ethnicity_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30- and 90-day readmission counts and rates per grouped ethnicity (the model's six groups)."""
+    admissions, patients = _tables(spark, source_dir, "admissions", "patients")
+    stays = keep_living(episodes.eligible(episodes.with_gap(admissions)), patients)
+    grouped = stays.withColumn("ethn", ethnicity_group(F.col("ethnicity")))
+    return rates.readmission_rates(grouped, ["ethn"], (30, 90))
+
+
+READMISSION_RATES_BY_ETHNICITY_GROUP_SQL = f"""
+WITH {GAPPED_STAYS_CTE}
+SELECT {ETHN_SQL} AS ethn,
+       CAST(count(*) AS BIGINT) AS stays,
+       CAST(sum(CASE WHEN days_to_readmission BETWEEN 1 AND 30 THEN 1 ELSE 0 END) AS BIGINT) AS readmit_30,
+       CAST(sum(CASE WHEN days_to_readmission BETWEEN 1 AND 90 THEN 1 ELSE 0 END) AS BIGINT) AS readmit_90,
+       CAST(sum(CASE WHEN days_to_readmission BETWEEN 1 AND 30 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS rate_30,
+       CAST(sum(CASE WHEN days_to_readmission BETWEEN 1 AND 90 THEN 1 ELSE 0 END) AS DOUBLE) / count(*) AS rate_90
+FROM gapped
+WHERE {ELIGIBLE} AND {LIVING}
+GROUP BY 1
+"""

@@ -10,6 +10,8 @@ from tests.conftest import assert_same_rows, duck_for, sf_dir
 CASES = [
     (stays.readmission_rates_by_type, stays.READMISSION_RATES_BY_TYPE_SQL),
     (stays.readmission_rates_row_adjacency, stays.READMISSION_RATES_ROW_ADJACENCY_SQL),
+    (stays.readmission_rates_by_insurance, stays.READMISSION_RATES_BY_INSURANCE_SQL),
+    (stays.readmission_rates_by_ethnicity_group, stays.READMISSION_RATES_BY_ETHNICITY_GROUP_SQL),
     (stays.admissions_per_patient, stays.ADMISSIONS_PER_PATIENT_SQL),
     (stays.repeat_patient_admissions, stays.REPEAT_PATIENT_ADMISSIONS_SQL),
     (stays.next_admission, stays.NEXT_ADMISSION_SQL),
