@@ -43,12 +43,16 @@ def with_split(
     return df.withColumn(col, expr)
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
 def dense_index(df: DataFrame, key: str, buckets: int = 64, seed: int = 0) -> DataFrame:
     """Number rows ``0 .. n-1`` by ``key`` without a single-task window.
 
     Rows are hashed into ``buckets``; a window numbers rows inside each
     bucket, and each bucket's offset is the running total of the smaller
     buckets' sizes (a table of ``buckets`` rows).  Keys must be distinct.
+    Choose ``buckets`` so a bucket fits one task, e.g. ``rows / 1e6``.
     """
     b = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(buckets)).cast("int")
     tagged = df.withColumn("_b", b)
@@ -73,11 +77,11 @@ def sample_with_replacement(
     of the pool and joins on it; the draws are a distributed ``range``, so
     ``n`` may be large.
     """
-    distinct = pool.select(key).filter(F.col(key).isNotNull()).distinct()
-    indexed = dense_index(distinct, key)
-    size = indexed.count()
+    distinct = pool.select(key).filter(F.col(key).isNotNull()).distinct().checkpoint()
+    size = distinct.count()
     if size == 0:
         return spark.createDataFrame([], f"draw int, {key} long")
+    indexed = dense_index(distinct, key, buckets=max(1, -(-size // ROWS_PER_BUCKET)))
     draws = spark.range(1, n + 1).withColumnRenamed("id", "draw")
     draws = draws.withColumn("position", F.floor(keyed_uniform(seed, F.col("draw")) * F.lit(float(size))).cast("long"))
     return draws.join(indexed, "position").select(F.col("draw").cast("int"), key)

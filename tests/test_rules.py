@@ -140,3 +140,11 @@ def test_split_ignores_partitioning(spark):
     assert sorted(a) == sorted(b)
     holdout = sum(1 for r in a if r["split"] == "holdout")
     assert abs(holdout - 500) < 4 * (5000 * 0.09) ** 0.5
+
+
+def test_dense_index_numbers_every_row_once(spark):
+    from readmit.operators.sampling import dense_index
+
+    df = spark.range(1000).withColumnRenamed("id", "hadm_id")
+    positions = sorted(r["position"] for r in dense_index(df, "hadm_id", buckets=7).collect())
+    assert positions == list(range(1000))
