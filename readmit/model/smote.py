@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from readmit.functions.keyed_random import keyed_uniform
 from readmit.model.features import is_complete
+from readmit.session import materialize
 
 K_NEIGHBOURS = 5
 PROJECTIONS = 2
@@ -130,7 +131,7 @@ def nearest_neighbours(
        its band, which shrinks as the data gets denser.
     """
     vectors = minority.groupBy("features").agg(F.count(F.lit(1)).alias("mult"), F.min(key).alias("vkey"))
-    vectors = vectors.checkpoint()
+    vectors = materialize(vectors, "minority-vectors")
     # One pass over the distinct vectors: their number and the range of every feature.
     stats = vectors.agg(
         F.count(F.lit(1)).alias("n"),
@@ -161,9 +162,9 @@ def nearest_neighbours(
     # Vectors whose windows never reached k rows search the whole space.
     lo = [stats[f"lo{i}"] for i in range(n_features)]
     diameter2 = sum((stats[f"hi{i}"] - stats[f"lo{i}"]) ** 2 for i in range(n_features))
-    radius = vectors.select("vkey").join(bound.withColumnRenamed("_x", "vkey"), "vkey", "left").select(
+    radius = materialize(vectors.select("vkey").join(bound.withColumnRenamed("_x", "vkey"), "vkey", "left").select(
         "vkey", F.sqrt(F.coalesce(F.col("_r2"), F.lit(float(diameter2)))).alias("_r")
-    ).checkpoint()
+    ), "neighbour-radius")
 
     # Exact search inside the radius: bucketed band join on the distance to a pivot.
     pivot = F.array(*[F.lit(float(v)) for v in lo])

@@ -64,10 +64,14 @@ def with_next_stay(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> D
     patient's number of stays.  All input columns are kept.
 
     The hot-patient list is computed first (a partial aggregate; at most
-    ``rows / hot_rows`` rows reach the driver).  Without hot patients the
-    plan is a single window over ``subject_id``.
+    ``rows / hot_rows`` rows reach the driver), unless the table itself has
+    no more than ``hot_rows`` rows.  Without hot patients the plan is a
+    single window over ``subject_id``.
     """
-    hot_list = hot_subjects(admissions, hot_rows).collect()
+    # No patient can pass the threshold when the whole table does not; the
+    # limited count stops reading after hot_rows + 1 rows.
+    small = admissions.limit(hot_rows + 1).count() <= hot_rows
+    hot_list = [] if small else hot_subjects(admissions, hot_rows).collect()
     if not hot_list:
         w = Window.partitionBy("subject_id").orderBy("admittime", "hadm_id")
         whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

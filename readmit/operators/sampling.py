@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readmit.functions.keyed_random import keyed_uniform
+from readmit.session import materialize
 
 
 def bernoulli_sample(df: DataFrame, fraction: float = 0.2, seed: int = 7, key: str = "hadm_id") -> DataFrame:
@@ -77,7 +78,7 @@ def sample_with_replacement(
     of the pool and joins on it; the draws are a distributed ``range``, so
     ``n`` may be large.
     """
-    distinct = pool.select(key).filter(F.col(key).isNotNull()).distinct().checkpoint()
+    distinct = materialize(pool.select(key).filter(F.col(key).isNotNull()).distinct(), "pool")
     size = distinct.count()
     if size == 0:
         return spark.createDataFrame([], f"draw int, {key} long")

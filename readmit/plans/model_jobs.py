@@ -31,7 +31,7 @@ from readmit.model.smote import smote_balance as _smote
 from readmit.operators.sampling import with_split
 from readmit.plans.sql_fragments import TRAINING_TABLE_CTE
 from readmit.plans.training_table import build_training_table, stay_features
-from readmit.session import dataset_tag, work_path
+from readmit.session import dataset_tag, materialize, work_path
 from readmit.sources import versioned
 from readmit.sources.tables import TRAINING_TABLE, read_table
 
@@ -110,9 +110,9 @@ FROM training
 
 
 def _train_side_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Encoded training side (hadm_id, features, label), checkpointed for repeated use."""
+    """Encoded training side (hadm_id, features, label), written once for repeated use."""
     train = _split_table(spark, source_dir).filter(F.col("split") == "train").drop("split")
-    return feature_vectors(train).checkpoint()
+    return materialize(feature_vectors(train), "train-vectors")
 
 
 # --- balancing ------------------------------------------------------------------
@@ -144,7 +144,7 @@ def train_readmission_model(spark: SparkSession, source_dir: str) -> DataFrame:
     split_path = store_split(spark, source_dir)
     train = read_split_side(spark, split_path, "train")
     holdout = read_split_side(spark, split_path, "holdout")
-    balanced = _smote(feature_vectors(train), seed=FOREST_SEED).checkpoint()
+    balanced = materialize(_smote(feature_vectors(train), seed=FOREST_SEED), "balanced")
     forest = fit_forest(balanced, PRODUCTION_TREES, PRODUCTION_DEPTH, FOREST_SEED, categorical=True)
     pipeline = scoring_pipeline(forest)
 
@@ -259,7 +259,7 @@ def scoring_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _validation_split(spark: SparkSession, source_dir: str, seed: int = VALIDATION_SEED) -> tuple[DataFrame, DataFrame]:
     rows = _train_side_vectors(spark, source_dir).filter(is_complete(F.col("features")))
-    split = with_split(rows, VALIDATION_WEIGHTS, ("fit", "check"), seed).checkpoint()
+    split = materialize(with_split(rows, VALIDATION_WEIGHTS, ("fit", "check"), seed), "validation-split")
     return split.filter(F.col("split") == "fit").drop("split"), split.filter(F.col("split") == "check").drop("split")
 
 
@@ -309,10 +309,10 @@ def grid_search_forest(
     largest = max(trees)
 
     def prepare_repeat(r: int):
-        split = with_split(base, VALIDATION_WEIGHTS, ("fit", "check"), seed=f"grid-{r}").checkpoint()
+        split = materialize(with_split(base, VALIDATION_WEIGHTS, ("fit", "check"), seed=f"grid-{r}"), "grid-split")
         fit_side = split.filter(F.col("split") == "fit").drop("split")
         check_side = split.filter(F.col("split") == "check").drop("split")
-        return r, _smote(fit_side, seed=FOREST_SEED + r).checkpoint(), check_side
+        return r, materialize(_smote(fit_side, seed=FOREST_SEED + r), "grid-balanced"), check_side
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
         prepared = list(pool.map(prepare_repeat, range(repeats)))
@@ -323,7 +323,7 @@ def grid_search_forest(
         forest = fit_forest(balanced, largest, depth, FOREST_SEED + r, categorical=False)
         vec = to_vector(check_side, "features", VEC, categorical=False)
         out, _, probs = with_tree_outputs(forest, vec, VEC, votes=False, probabilities=True)
-        out = out.select("label", *probs).checkpoint()
+        out = materialize(out.select("label", *probs), "grid-scores")
         aucs = {}
         for t in trees:
             mean = sum((F.col(c) for c in probs[:t]), F.lit(0.0)) / F.lit(float(t))

@@ -22,7 +22,7 @@ from readmit.operators.rates import label_rates, readmission_rate_overall as _ra
 from readmit.operators.sampling import bernoulli_sample as _bernoulli
 from readmit.plans.sql_fragments import TRAINING_TABLE_CTE
 from readmit.plans.training_table import build_training_table as _build
-from readmit.session import dataset_tag, work_path
+from readmit.session import dataset_tag, materialize, work_path
 from readmit.sources import text as _text
 from readmit.sources import versioned
 from readmit.sources.tables import TRAINING_TABLE, read_table
@@ -247,10 +247,10 @@ def stored_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
     """The age-band cohort written once to the checkpoint folder.
 
     Histogram jobs read the cohort several times (counts, bin ranges, the
-    grid of bands); a reliable checkpoint computes the modelling table once
+    grid of bands); writing it once computes the modelling table once
     instead of once per read.
     """
-    return age_band_cohort(spark, source_dir).checkpoint()
+    return materialize(age_band_cohort(spark, source_dir), "cohort")
 
 
 def comorbidity_histogram(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp casts, adaptive
 # execution to size shuffles and split skewed join partitions at run time.
@@ -77,3 +78,16 @@ def dataset_tag(source_dir: str) -> str:
     name = os.path.basename(source_dir.rstrip("/")) or "data"
     digest = hashlib.sha1(source_dir.encode("utf-8")).hexdigest()[:10]
     return f"{name}-{digest}"
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only
+    once (a reliable RDD checkpoint recomputes an uncached plan to write
+    it) and stores columnar files.  A lost executor cannot lose the result.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, "materialized", f"{label}-{uuid.uuid4().hex}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
