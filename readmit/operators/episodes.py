@@ -9,11 +9,13 @@ comparison with historical figures.)
 Skew: one patient id may hold a large share of all stays (for instance a
 placeholder id for unidentified registrations).  A window partitioned by
 patient alone would sort that patient's stays in a single task.  Patients
-with more than ``hot_rows`` stays are therefore split into time buckets;
-the window runs per ``(patient, bucket)``, and the last stay of each bucket
-is stitched to the first stay of the patient's next non-empty bucket from a
-small per-bucket table.  Buckets are monotone in admission time, so the
-result equals the single-window result exactly.
+with more than ``hot_rows`` stays are therefore range-partitioned on
+``(subject_id, admittime, hadm_id)`` into slices of about ``hot_rows / 2``
+stays; the window runs per ``(patient, slice)``, and the last stay of each
+slice is stitched to the first stay of the patient's next slice from a
+small per-slice table.  Slices follow the window's own order (ties in time
+are split by stay id), so the result equals the single-window result
+exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readmit.functions.ages import days_between
+from readmit.session import materialize
 
 # Patients with more stays than this are split into time buckets before the
 # window.  A task sorting this many rows stays well inside executor memory.
@@ -83,16 +86,26 @@ def with_next_stay(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> D
         )
     spark = admissions.sparkSession
     hot = F.broadcast(spark.createDataFrame(
-        hot_list, "subject_id long, _hot_n long, _lo_s long, _hi_s long, _nb int"
+        [(r["subject_id"], r["_hot_n"]) for r in hot_list], "subject_id long, _hot_n long"
     ))
-    span = F.col("_hi_s") - F.col("_lo_s") + F.lit(1)
-    bucket = F.when(F.col("_nb").isNull(), F.lit(0)).otherwise(
-        F.least(
-            F.floor((_seconds(F.col("admittime")) - F.col("_lo_s")) / span * F.col("_nb")),
-            F.col("_nb") - F.lit(1),
-        )
+    # Hot patients' stays are range-partitioned on the window's own order, so
+    # equal-sized slices become buckets; ties in admission time are split by
+    # stay id.  A partition index is monotone in (admittime, hadm_id) for each
+    # patient, which is all the stitching below needs.
+    # The slices are written once: range bounds come from a sample, and both
+    # uses below must see the same slice of every stay.
+    slices = int(sum(r["_nb"] for r in hot_list))
+    hot_part = materialize(
+        admissions.join(hot, "subject_id", "inner")
+        .repartitionByRange(slices, "subject_id", "admittime", "hadm_id")
+        .withColumn("_bucket", F.spark_partition_id()),
+        "hot-patient-slices",
+    )
+    cold_part = admissions.join(hot.select("subject_id"), "subject_id", "left_anti").select(
+        *admissions.columns, F.lit(None).cast("long").alias("_hot_n"), F.lit(0).alias("_bucket")
     )
-    bucketed = admissions.join(hot, "subject_id", "left").withColumn("_bucket", bucket.cast("int"))
+    bucketed = cold_part.unionByName(hot_part.select(*admissions.columns, "_hot_n", "_bucket"))
+    hot_flag = F.col("_hot_n").isNotNull()
 
     w = Window.partitionBy("subject_id", "_bucket").orderBy("admittime", "hadm_id")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -104,7 +117,7 @@ def with_next_stay(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> D
 
     # First stay of each bucket of the hot patients, and the next bucket's first.
     firsts = (
-        bucketed.filter(F.col("_nb").isNotNull())
+        bucketed.filter(hot_flag)
         .groupBy("subject_id", "_bucket")
         .agg(F.min(F.struct("admittime", "hadm_id")).alias("_first"))
     )

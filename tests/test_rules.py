@@ -148,3 +148,15 @@ def test_dense_index_numbers_every_row_once(spark):
     df = spark.range(1000).withColumnRenamed("id", "hadm_id")
     positions = sorted(r["position"] for r in dense_index(df, "hadm_id", buckets=7).collect())
     assert positions == list(range(1000))
+
+
+def test_hot_patient_with_one_admission_time(spark):
+    # Made-up stays: forty registrations of one patient in the same minute.
+    at = ts("2100-03-01 10:00")
+    rows = [(i, 42, 5000 + (i * 13) % 40, at, at + dt.timedelta(hours=1 + i % 3), "EMERGENCY", 1, 0) for i in range(40)]
+    adm = spark.createDataFrame(rows, ADM)
+    plain = episodes.with_next_stay(adm).select("hadm_id", "next_hadm_id", "num_admissions").collect()
+    split = episodes.with_next_stay(adm, hot_rows=5).select("hadm_id", "next_hadm_id", "num_admissions").collect()
+    assert sorted(plain) == sorted(split)
+    chain = {r["hadm_id"]: r["next_hadm_id"] for r in split}
+    assert chain[5000] == 5001 and chain[5039] is None
