@@ -31,32 +31,17 @@ from readmit.session import materialize
 HOT_SUBJECT_ROWS = 1_000_000
 
 
-def _seconds(ts: Column) -> Column:
-    """Whole seconds since 1970-01-01 in wall-clock time (no time zone involved)."""
-    return F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
-
-
 def hot_subjects(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> DataFrame:
-    """Patients with more than ``hot_rows`` stays, with their time range and bucket count.
+    """Patients with more than ``hot_rows`` stays, their stay count and slice count.
 
     At most ``rows / hot_rows`` patients qualify, so the result is small
-    enough to broadcast whatever the table size.
+    enough to collect and broadcast whatever the table size.
     """
     return (
         admissions.groupBy("subject_id")
-        .agg(
-            F.count(F.lit(1)).alias("_hot_n"),
-            F.min("admittime").alias("_lo"),
-            F.max("admittime").alias("_hi"),
-        )
+        .agg(F.count(F.lit(1)).alias("_hot_n"))
         .filter(F.col("_hot_n") > hot_rows)
-        .select(
-            "subject_id",
-            "_hot_n",
-            _seconds(F.col("_lo")).alias("_lo_s"),
-            _seconds(F.col("_hi")).alias("_hi_s"),
-            (F.ceil(F.col("_hot_n") / F.lit(hot_rows)) * 2).cast("int").alias("_nb"),
-        )
+        .select("subject_id", "_hot_n", (F.ceil(F.col("_hot_n") / F.lit(hot_rows)) * 2).cast("int").alias("_nb"))
     )
 
 
