@@ -194,9 +194,9 @@ def holdout_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- scoring ------------------------------------------------------------------------
 
-def _batch_stays(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _batch_stays(spark: SparkSession, source_dir: str, batches: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Distinct known (batch_id, hadm_id) pairs and the admissions rows of their stays."""
-    batches = read_table(spark, source_dir, "discharge_batches")
+    batches = read_table(spark, source_dir, "discharge_batches") if batches is None else batches
     admissions = read_table(spark, source_dir, "admissions")
     pairs = batches.filter(F.col("hadm_id").isNotNull()).select("batch_id", "hadm_id").distinct()
     # An inner join (then a distinct on its small result) lets Spark broadcast
@@ -211,20 +211,25 @@ def _features_for(spark: SparkSession, source_dir: str, admissions: DataFrame) -
     return stay_features(admissions, read_table(spark, source_dir, "patients"), read_table(spark, source_dir, "drg_codes"))
 
 
-def score_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tree-vote risk of every known stay named in the discharge batches, per batch.
+def score_batches(spark: SparkSession, source_dir: str, batches: DataFrame) -> DataFrame:
+    """Tree-vote risk of every known stay in the given batch rows, per (batch_id, hadm_id).
 
     Each distinct stay is scored once and the score is joined back to its
     batches by ``hadm_id``; stays with a missing feature keep a null score.
     """
     model, _ = load_model(spark, source_dir)
-    known, stays = _batch_stays(spark, source_dir)
+    known, stays = _batch_stays(spark, source_dir, batches)
     scores = score_stays(model, _features_for(spark, source_dir, stays))
     return known.join(scores, "hadm_id", "left").select(
         "batch_id", "hadm_id", F.col("vote_share").alias("readmission_risk")
     )
 
 
+def score_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tree-vote risk of every known stay named in the discharge batches, per batch."""
+    return score_batches(spark, source_dir, read_table(spark, source_dir, "discharge_batches"))
+
+
 def bulk_score_stays(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every stay in the admissions table and store the scores as a new table version."""
     model, _ = load_model(spark, source_dir)
@@ -342,6 +347,6 @@ def grid_search_forest(
 
 __all__ = [
     "split_train_holdout", "patient_level_split", "smote_balance", "train_readmission_model",
-    "load_model", "holdout_evaluation", "score_admissions", "bulk_score_stays", "score_probability",
+    "load_model", "holdout_evaluation", "score_batches", "score_admissions", "bulk_score_stays", "score_probability",
     "scoring_features", "train_default_forest", "tune_forest_depth", "grid_search_forest",
 ]

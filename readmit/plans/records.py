@@ -19,7 +19,7 @@ from readmit.operators.comorbidity import comorbidity_means, comorbidity_means_z
 from readmit.operators.patients import one_row_per_patient
 from readmit.operators.sampling import sample_with_replacement
 from readmit.plans import modelling
-from readmit.plans.model_jobs import score_admissions
+from readmit.plans.model_jobs import score_admissions, score_batches
 from readmit.plans.worklist import epoch_micros, event_version, publish_snapshot, worklist_store
 from readmit.sources.tables import read_table
 
@@ -229,7 +229,7 @@ def refresh_worklist_from_batch(spark: SparkSession, source_dir: str, batch_id:
         _pairs(one), read_table(spark, source_dir, "admissions"),
         read_table(spark, source_dir, "patients"), read_table(spark, source_dir, "drg_codes"),
     )
-    scores = score_admissions(spark, source_dir).filter(F.col("batch_id") == F.lit(batch_id))
+    scores = score_batches(spark, source_dir, one)
     scored = records.join(scores, ["batch_id", "hadm_id"], "left").drop("batch_id")
     snapshot, _ = publish_snapshot(scored, worklist_store(spark, source_dir),
                                    event_version(epoch_micros(requested_at), "b", batch_id))
