@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that the test suite runs in DuckDB.
+"""Shared pieces of the check SQL that the test suite runs in DuckDB.
 
 Each job module states, next to its Spark code, a SQL text that computes
 the same result by brute force over the raw tables (registered as views
