@@ -279,7 +279,7 @@ def risk_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame([(auc["rows"], auc["positives"], auc["auc"])], "scored long, positives long, auc double")
 
 
-# --- reference SQL for the tests (DuckDB over the raw tables) --------------------------
+# --- check SQL for the tests (DuckDB over the raw tables) ------------------------------
 
 _INFO_TYPE = (
     '[{"hadm_id": "BIGINT", "patientInfo": {"subject_id": "BIGINT", "admission_type": "VARCHAR", '
