@@ -5,7 +5,7 @@ one area per input folder:
 
 * ``splits/<tag>/<version>/split=train|holdout`` -- the stored 90/10 split;
 * ``models/<tag>/<version>`` -- the saved ``PipelineModel`` (training
-  codebook, vector assembler, forest) plus its codebook as JSON;
+  codebook, vector assembler, forest) plus ``codebook.json``;
 * ``scores/<tag>/<version>`` -- bulk scores.
 
 Each area has a commit log (see :mod:`readmit.sources.versioned`); readers
@@ -19,7 +19,7 @@ import json
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from readmit.functions.categories import TRAINING_CODEBOOK, codebook_arity
@@ -64,15 +64,30 @@ def _split_table(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- splits -------------------------------------------------------------------
 
 def store_split(spark: SparkSession, source_dir: str) -> str:
-    """Write the 90/10 split, one folder per side, and commit it; returns the folder."""
+    """Write the 90/10 split, one folder per side, and commit it; returns the folder.
+
+    The commit marker records the row count of each side, observed while writing.
+    """
     base = work_path(spark, "splits", dataset_tag(source_dir))
     version = versioned.new_version()
     path = f"{base}/{version}"
-    _split_table(spark, source_dir).write.mode("overwrite").partitionBy("split").parquet(path)
-    versioned.commit(spark, base, version, note=source_dir)
+    obs = Observation(f"split_{version}")
+    split = _split_table(spark, source_dir).observe(
+        obs, F.count_if(F.col("split") == "train").alias("train"), F.count_if(F.col("split") == "holdout").alias("holdout")
+    )
+    split.write.mode("overwrite").partitionBy("split").parquet(path)
+    sides = obs.get
+    versioned.commit(spark, base, version, int(sides["train"]) + int(sides["holdout"]),
+                     note=json.dumps({"train": int(sides["train"]), "holdout": int(sides["holdout"])}))
     return path
 
 
+def split_sizes(spark: SparkSession, split_path: str) -> dict:
+    """Rows of each side of a stored split, from its commit marker."""
+    base, version = split_path.rsplit("/", 1)
+    return json.loads(versioned.commit_entry(spark, base, version)["note"])
+
+
 def read_split_side(spark: SparkSession, split_path: str, side: str) -> DataFrame:
     return spark.read.schema(TRAINING_TABLE).parquet(f"{split_path}/split={side}")
 
@@ -128,11 +143,10 @@ _MODELS: dict[str, PipelineModel] = {}
 
 
 def _save_codebook(spark: SparkSession, path: str) -> None:
+    """The training codebook beside the model, as one JSON file (values in code order, arity)."""
     arity = codebook_arity()
-    rows = [(name, json.dumps(values), arity[name]) for name, values in TRAINING_CODEBOOK.items()]
-    spark.createDataFrame(rows, "feature string, codes_in_order string, arity int").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{path}/codebook")
+    book = {name: {"codes_in_order": values, "arity": arity[name]} for name, values in TRAINING_CODEBOOK.items()}
+    versioned.write_text(spark, f"{path}/codebook.json", json.dumps(book, indent=1))
 
 
 def train_readmission_model(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -158,7 +172,8 @@ def train_readmission_model(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = score_stays(pipeline, holdout, keep=["hadm_id", "label"])
     auc = auc_by_score_table(scored, "vote_share", "label")
     counts = balanced.agg(F.count_if(F.col("is_synthetic")).alias("syn")).first()
-    row = (train.count(), int(counts["syn"]), holdout.count(), auc["auc"])
+    sides = split_sizes(spark, split_path)
+    row = (sides["train"], int(counts["syn"]), sides["holdout"], auc["auc"])
     return spark.createDataFrame(
         [row], "train_rows long, synthetic_rows long, holdout_rows long, holdout_auc double"
     )

@@ -2,7 +2,7 @@
 
 A writer puts each new version of a table (or a saved model) in a fresh
 folder ``<base>/<version>`` and, only after that folder is complete,
-writes a marker ``<base>/_commits/<version>.json`` (written under a hidden
+writes a marker ``<base>/_commits/<version>.json`` (written under a temporary
 name, then renamed into place).  Readers take the greatest
 committed version.  A reader therefore sees either the old version or the
 new one, never a half-written folder, and no job ever overwrites a folder
@@ -83,24 +83,31 @@ def commit_entry(spark: SparkSession, base: str, version: str) -> dict | None:
     return None
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file through the file system that holds ``path`` (written, then renamed)."""
+    fs, final = _fs(spark, path)
+    _, tmp = _fs(spark, f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        fs.delete(tmp, False)
+        raise OSError(f"could not write {path}")
+
+
 def commit(spark: SparkSession, base: str, version: str, rows: int | None = None, note: str = "") -> None:
     """Make ``<base>/<version>`` visible: write its marker under ``_commits`` and rename it into place.
 
-    The marker is written under a hidden name and renamed, so a reader sees
+    The marker is written under a temporary name and renamed, so a reader sees
     either no marker or a complete one.
     """
     body = json.dumps({"version": version, "rows": rows, "note": note,
                        "committed_at": time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime())})
-    fs, final = _fs(spark, f"{base}/_commits/{version}.json")
-    _, tmp = _fs(spark, f"{base}/_commits/.{version}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(body.encode("utf-8")))
-    finally:
-        out.close()
-    if not fs.rename(tmp, final):
-        fs.delete(tmp, False)
-        raise OSError(f"could not commit {version} under {base}")
+    fs, log = _fs(spark, f"{base}/_commits")
+    fs.mkdirs(log)
+    write_text(spark, f"{base}/_commits/{version}.json", body)
 
 
 def publish(df: DataFrame, base: str, version: str | None = None, note: str = "") -> tuple[str, int]:
