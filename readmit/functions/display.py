@@ -60,3 +60,8 @@ def risk_percent(risk: Column) -> Column:
 def date_text(ts: Column) -> Column:
     """'yyyy-MM-dd' text of a timestamp; null stays null."""
     return F.date_format(ts, "yyyy-MM-dd")
+
+
+def score_text(score: Column, places: int = 2) -> Column:
+    """A score as fixed-point text with ``places`` decimals (e.g. ``'2.33'``); null stays null."""
+    return F.when(score.isNull(), F.lit(None).cast("string")).otherwise(F.format_string(f"%.{places}f", score))

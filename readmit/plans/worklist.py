@@ -99,6 +99,16 @@ def snapshot_schema() -> str:
     )
 
 
+def read_snapshot(spark: SparkSession, source_dir: str) -> tuple[DataFrame | None, int]:
+    """The newest committed worklist snapshot and its row count (from the commit marker), or (None, 0)."""
+    base = worklist_store(spark, source_dir)
+    version = versioned.latest_version(spark, base)
+    if version is None:
+        return None, 0
+    entry = versioned.commit_entry(spark, base, version)
+    return spark.read.parquet(f"{base}/{version}"), int(entry["rows"] or 0)
+
+
 def current_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The snapshot a refresh from the record documents publishes (refreshing if needed)."""
     return refresh_worklist(spark, source_dir)

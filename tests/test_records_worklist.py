@@ -97,3 +97,11 @@ def test_tier_filter_keeps_only_that_tier(spark):
     source = sf_dir("sf0.01")
     rows = worklist.query_worklist(spark, source, level="high").collect()
     assert all(r["risk_tier"] == "high" for r in rows)
+
+
+def test_read_snapshot_reports_rows(spark):
+    source = sf_dir("sf0.01")
+    published = worklist.refresh_worklist(spark, source).count()
+    snapshot, rows = worklist.read_snapshot(spark, source)
+    assert snapshot is not None and rows == snapshot.count() and rows >= 1
+    assert published >= 1

@@ -160,3 +160,10 @@ def test_hot_patient_with_one_admission_time(spark):
     assert sorted(plain) == sorted(split)
     chain = {r["hadm_id"]: r["next_hadm_id"] for r in split}
     assert chain[5000] == 5001 and chain[5039] is None
+
+
+def test_score_text(spark):
+    from readmit.functions.display import score_text
+
+    df = spark.createDataFrame([(2.333333,), (None,), (4.0,)], "s double")
+    assert [r[0] for r in df.select(score_text(F.col("s"))).collect()] == ["2.33", None, "4.00"]
