@@ -226,13 +226,16 @@ def _features_for(spark: SparkSession, source_dir: str, admissions: DataFrame) -
     return stay_features(admissions, read_table(spark, source_dir, "patients"), read_table(spark, source_dir, "drg_codes"))
 
 
-def score_batches(spark: SparkSession, source_dir: str, batches: DataFrame) -> DataFrame:
+def score_batches(spark: SparkSession, source_dir: str, batches: DataFrame,
+                  model: PipelineModel | None = None) -> DataFrame:
     """Tree-vote risk of every known stay in the given batch rows, per (batch_id, hadm_id).
 
     Each distinct stay is scored once and the score is joined back to its
     batches by ``hadm_id``; stays with a missing feature keep a null score.
+    ``model`` defaults to the newest saved model for this input.
     """
-    model, _ = load_model(spark, source_dir)
+    if model is None:
+        model, _ = load_model(spark, source_dir)
     known, stays = _batch_stays(spark, source_dir, batches)
     scores = score_stays(model, _features_for(spark, source_dir, stays))
     return known.join(scores, "hadm_id", "left").select(

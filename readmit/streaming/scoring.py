@@ -19,12 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmit.model.forest import score_stays
-from readmit.plans.model_jobs import load_model
-from readmit.plans.training_table import stay_features
+from readmit.plans.model_jobs import load_model, score_batches
 from readmit.session import dataset_tag, work_path
 from readmit.sources import versioned
-from readmit.sources.tables import DISCHARGE_BATCHES, read_table
+from readmit.sources.tables import DISCHARGE_BATCHES
 
 OUTPUT_SCHEMA = "batch_id long, hadm_id long, readmission_risk double"
 
@@ -50,9 +48,6 @@ def score_batches_stream(spark: SparkSession, source_dir: str, stream_dir: str |
     """
     model, _ = load_model(spark, source_dir)
     base = output_dir or work_path(spark, "streams", dataset_tag(source_dir), "batch_scores")
-    admissions = read_table(spark, source_dir, "admissions")
-    patients = read_table(spark, source_dir, "patients")
-    drg = read_table(spark, source_dir, "drg_codes")
 
     pairs = (
         batch_stream(spark, stream_dir or source_dir)
@@ -62,13 +57,9 @@ def score_batches_stream(spark: SparkSession, source_dir: str, stream_dir: str |
     )
 
     def score_micro_batch(batch: DataFrame, epoch_id: int) -> None:
-        known = batch.join(admissions.select("hadm_id"), "hadm_id", "left_semi")
-        stays = admissions.join(known.select("hadm_id").distinct(), "hadm_id", "left_semi")
-        scores = score_stays(model, stay_features(stays, patients, drg))
-        out = known.join(scores, "hadm_id", "left").select(
-            "batch_id", "hadm_id", F.col("vote_share").alias("readmission_risk")
+        score_batches(spark, source_dir, batch, model).write.mode("overwrite").parquet(
+            f"{base}/data/epoch={epoch_id}"
         )
-        out.write.mode("overwrite").parquet(f"{base}/data/epoch={epoch_id}")
 
     query = (
         pairs.writeStream.foreachBatch(score_micro_batch)
