@@ -1,0 +1 @@
+"""Feature vectors, class balancing, random forests, tree votes and AUC."""

@@ -1,0 +1 @@
+"""Jobs that read the raw tables from a folder and return DataFrames, with check SQL for the tests."""
