@@ -39,7 +39,9 @@ def fit_forest(
     With ``categorical`` the six codes are nominal features (arity from the
     codebook); otherwise every feature is treated as continuous.
     """
-    data = to_vector(rows.select("features", F.col("label").cast("double").alias("label")), "features", VEC, categorical)
+    # Declaring the label binary spares the classifier a pass to count classes.
+    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    data = to_vector(rows.select("features", label), "features", VEC, categorical)
     rf = RandomForestClassifier(
         featuresCol=VEC, labelCol="label", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
         impurity=impurity, seed=seed,
