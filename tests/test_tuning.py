@@ -29,3 +29,18 @@ def test_grid_search_reports_every_point(spark):
         (t, d) for t in (15, 20, 25) for d in (6, 8, 12)
     ]
     assert all(r["repeats"] == 5 and 0.0 <= r["mean_auc"] <= 1.0 for r in rows)
+
+
+def test_splits_keep_patients_together_and_share_near_ten_percent(spark):
+    source = sf_dir("sf0.01")
+    by_patient = {}
+    for r in model_jobs.patient_level_split(spark, source).collect():
+        by_patient.setdefault(r["subject_id"], set()).add(r["split"])
+    assert all(len(sides) == 1 for sides in by_patient.values())
+    n = len(by_patient)
+    held = sum(1 for sides in by_patient.values() if "holdout" in sides) / n
+    assert abs(held - 0.1) <= 4 * (0.09 / n) ** 0.5
+    stays = model_jobs.split_train_holdout(spark, source).collect()
+    share = sum(1 for r in stays if r["split"] == "holdout") / len(stays)
+    assert len({r["hadm_id"] for r in stays}) == len(stays)
+    assert abs(share - 0.1) <= 4 * (0.09 / len(stays)) ** 0.5
