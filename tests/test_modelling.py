@@ -70,3 +70,14 @@ def test_reference_values_small_chunks(spark):
     for band, n in per_band.items():
         numbers = sorted(r["chunk"] for r in chunks if r["age_band"] == band)
         assert numbers == list(range(n))
+
+
+def test_bernoulli_sample_size_and_partition_independence(spark):
+    from readmit.operators.sampling import bernoulli_sample
+
+    table = modelling.training_table(spark, sf_dir("sf0.01"))
+    n = table.count()
+    kept = bernoulli_sample(table, 0.2, seed=5).select("hadm_id").collect()
+    again = bernoulli_sample(table.repartition(7), 0.2, seed=5).select("hadm_id").collect()
+    assert sorted(kept) == sorted(again)
+    assert abs(len(kept) - 0.2 * n) <= 4 * (0.16 * n) ** 0.5
