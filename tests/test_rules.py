@@ -167,3 +167,12 @@ def test_score_text(spark):
 
     df = spark.createDataFrame([(2.333333,), (None,), (4.0,)], "s double")
     assert [r[0] for r in df.select(score_text(F.col("s"))).collect()] == ["2.33", None, "4.00"]
+
+
+def test_equal_width_histogram_edges(spark):
+    same = spark.createDataFrame([(40.0,), (40.0,), (None,)], "age double")
+    rows = cohorts.equal_width_histogram(same, "age", 30).orderBy("bin").collect()
+    assert len(rows) == 30 and rows[0]["rows"] == 2 and sum(r["rows"] for r in rows) == 2
+    spread = spark.createDataFrame([(0.0,), (15.0,), (30.0,)], "age double")
+    got = {r["bin"]: r["rows"] for r in cohorts.equal_width_histogram(spread, "age", 30).collect()}
+    assert got[0] == 1 and got[15] == 1 and got[29] == 1 and sum(got.values()) == 3
