@@ -105,3 +105,12 @@ def test_read_snapshot_reports_rows(spark):
     snapshot, rows = worklist.read_snapshot(spark, source)
     assert snapshot is not None and rows == snapshot.count() and rows >= 1
     assert published >= 1
+
+
+def test_admission_lookup_by_id_and_absent_id(spark):
+    source = sf_dir("sf0.01")
+    snap = worklist.refresh_worklist(spark, source).collect()
+    some = snap[len(snap) // 2]
+    got = worklist.admission_lookup(spark, source, hadm_id=some["hadm_id"]).collect()
+    assert len(got) == 1 and got[0]["readmission_risk"] == some["readmission_risk"]
+    assert worklist.admission_lookup(spark, source, hadm_id=-1).count() == 0
