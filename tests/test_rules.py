@@ -176,3 +176,14 @@ def test_equal_width_histogram_edges(spark):
     spread = spark.createDataFrame([(0.0,), (15.0,), (30.0,)], "age double")
     got = {r["bin"]: r["rows"] for r in cohorts.equal_width_histogram(spread, "age", 30).collect()}
     assert got[0] == 1 and got[15] == 1 and got[29] == 1 and sum(got.values()) == 3
+
+
+def test_discharge_date_bounds_cover_whole_days(spark):
+    from readmit.plans.worklist import filter_worklist
+
+    df = spark.createDataFrame(
+        [(1, 50.0, 0.3, ts("2100-05-01 00:00")), (2, 50.0, 0.3, ts("2100-05-03 15:00")),
+         (3, 50.0, 0.3, ts("2100-05-04 00:00")), (4, None, 0.3, ts("2100-05-02 09:00"))],
+        "hadm_id long, age double, readmission_risk double, dischtime timestamp_ntz")
+    kept = filter_worklist(df, date_from="2100-05-01", date_to="2100-05-03").collect()
+    assert sorted(r["hadm_id"] for r in kept) == [1, 2]
