@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from readmit.llm import bpe, exact_dedup, fingerprints, packing, quality
+from readmit.llm import bpe, exact_dedup, fingerprints, near_dedup, packing, quality
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in sequences of 2048 tokens."""
     return packing.pack_documents(_table(spark, folder, "documents"), word_vocabulary())
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_dedup.find_near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
