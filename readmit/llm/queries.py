@@ -11,7 +11,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from readmit.llm import bpe, exact_dedup, fingerprints, near_dedup, packing, quality
+from readmit.llm import bpe, exact_dedup, fingerprints, line_dedup, near_dedup, packing, passages, quality, secret_scan, url_filter
+
+#: What is known about some sites; a longer rule overrides a shorter one.
+URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +55,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_dedup.find_near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without later copies of repeated line runs."""
+    return line_dedup.remove_repeated_lines(_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts on the URLs of all pages."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials found in every document."""
+    return secret_scan.scan_secrets(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return passages.find_repeated_passages(_table(spark, folder, "documents"))
