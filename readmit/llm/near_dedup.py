@@ -8,8 +8,9 @@ from the lists are filtered by how many buckets of the union's sketch agree,
 and confirmed on full sets.
 
 Copies with equal sets stand behind one of them.  Each list first links its
-members to its smallest document; only members that are still in different
-components are compared with each other after that.
+members to its smallest document.  Members that are still in different
+components are then compared with each other, if the shingles that occur
+elsewhere at all allow a link.
 """
 
 from __future__ import annotations
@@ -77,6 +78,25 @@ def _maybe_alike(x: str, y: str):
     return F.expr(f"100 * least({x}.n, {y}.n) >= {LIKENESS} * greatest({x}.n, {y}.n) and {unlike} <= {UNLIKE_BUCKETS}")
 
 
+def _only_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Documents with one of the distinct ids; the ids are broadcast if they are few."""
+    ids = materialize(ids, "compared-documents")
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
+def _own_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """Number of each document's shingles that no other of these documents has: doc_id, own."""
+
+    def listed(batches):
+        for batch in batches:
+            for i, s in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], shingle_words)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(s), i)), pa.array(s.view(np.int64))], ["doc_id", "shingle"])
+
+    shingles = docs.mapInArrow(listed, "doc_id long, shingle long")
+    single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    return single.groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
 def _confirm(docs: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
     """Pairs (a, b) whose full sets share at least 80 % of their union."""
 
@@ -94,10 +114,8 @@ def _confirm(docs: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame
                 keep.append(100 * both >= LIKENESS * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-documents")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    found = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, s binary"), "shingle-sets")
+    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    found = materialize(_only_with(docs, ids).mapInArrow(sets, "doc_id long, s binary"), "shingle-sets")
     return materialize(
         pairs.join(found.select(F.col("doc_id").alias("a"), F.col("s").alias("x")), "a")
         .join(found.select(F.col("doc_id").alias("b"), F.col("s").alias("y")), "b")
@@ -138,10 +156,15 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     open_lists = listed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
     step = F.floor(F.log("n") / np.log(100 / LIKENESS))  # sets of like sizes are in the same size class or in neighbouring ones
     left = materialize(listed.join(open_lists, "key", "left_semi").drop("head").withColumn("size", step), "open-lists")
+    # What only one document has can't be common: in a large group of loose copies this leaves few pairs to compare.
+    own = materialize(_own_shingles(_only_with(docs, left.select("doc_id").distinct()), shingle_words), "own-shingles")
+    left = materialize(left.join(own, "doc_id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "open-documents")
+    common = "least(x.most, y.most)"
     right = left.withColumn("size", F.explode(F.array(F.col("size"), F.col("size") - 1)))
     across = (
         left.alias("x").join(right.alias("y"), ["key", "size"])
-        .where("x.component != y.component and (x.n < y.n or x.n = y.n and x.doc_id < y.doc_id)").where(_maybe_alike("x", "y"))
+        .where("x.component != y.component and (x.n < y.n or x.n = y.n and x.doc_id < y.doc_id)")
+        .where(f"100 * {common} >= {LIKENESS} * (x.n + y.n - {common})").where(_maybe_alike("x", "y"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
     links = links.union(_confirm(docs, materialize(across, "pairs-across"), shingle_words))
 

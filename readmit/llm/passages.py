@@ -19,7 +19,7 @@ from readmit.session import materialize
 
 HASHES = 4  # a passage with 80 % common shingles is missed by all with a chance of 0.2**4
 LEAST_WORDS = 50
-BROADCAST_IDS = 2_000_000
+BROADCAST_ROWS = 2_000_000
 
 
 def _slide(pick, values: np.ndarray, size: int) -> np.ndarray:
@@ -101,6 +101,11 @@ def common_passages(x: np.ndarray, y: np.ndarray, size: int) -> list[tuple[int,
     return sorted(out)
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """Marks a stored table for broadcasting if it has few rows; a larger one is joined by shuffling."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shingle_words: int = 5) -> DataFrame:
     """Passages of ``least_words`` or more words that a document shares with an earlier one.
 
@@ -115,13 +120,14 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
     size = least_words - shingle_words + 1
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     windows = _windows(docs, shingle_words, size)
+    place = F.struct("doc_id", "lo", "hi")
     shared = materialize(
-        windows.groupBy("key").agg(F.min("doc_id").alias("match_doc_id"), F.max("doc_id").alias("last")).where("match_doc_id < last").drop("last"), "shared-windows")
+        windows.groupBy("key").agg(F.min(place).alias("match"), F.max("doc_id").alias("last")).where("match.doc_id < last")
+        .select("key", F.col("match.doc_id").alias("match_doc_id"), F.col("match.lo").alias("match_lo"), F.col("match.hi").alias("match_hi")), "shared-windows")
     pairs = materialize(
-        windows.join(shared, "key").where("doc_id != match_doc_id").groupBy("doc_id", "match_doc_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")), "window-pairs")
-    ids = materialize(pairs.select(F.explode(F.array("doc_id", "match_doc_id")).alias("doc_id")).distinct(), "compared-documents")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+        windows.join(_small(shared), "key").where("doc_id != match_doc_id").groupBy("doc_id", "match_doc_id")
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("match_lo").alias("match_lo"), F.max("match_hi").alias("match_hi")), "window-pairs")
+    ids = materialize(pairs.select("doc_id").union(pairs.select("match_doc_id")).distinct(), "compared-documents")
 
     def shingled(batches):
         for batch in batches:
@@ -135,16 +141,17 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
     def compared(batches):
         for batch in batches:
             rows = []
-            for i, j, lo, hi, x, y in zip(*(batch[c].to_pylist() for c in ("doc_id", "match_doc_id", "lo", "hi")), batch["x"], batch["y"]):
+            for i, j, lo, x, y in zip(*(batch[c].to_pylist() for c in ("doc_id", "match_doc_id", "lo")), batch["x"], batch["y"]):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (x, y))
-                rows += [(i, lo + a, lo + b + shingle_words - 1, j, share) for a, b, share in common_passages(x[lo : hi + 1], y, size)]
+                rows += [(i, lo + a, lo + b + shingle_words - 1, j, share) for a, b, share in common_passages(x, y, size)]
             columns = zip(*rows) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     names, types = ["doc_id", "first_word", "end_word", "match_doc_id", "likeness"], [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
-    texts = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(shingled, "doc_id long, shingles binary").dropDuplicates(["doc_id"]), "shingle-sequences")
+    texts = materialize(docs.join(_small(ids), "doc_id", "left_semi").mapInArrow(shingled, "doc_id long, shingles binary"), "shingle-sequences")
+    part = lambda lo, hi: F.substring("shingles", F.col(lo) * 4 + 1, (F.col(hi) - F.col(lo) + 1) * 4)
     return (
-        pairs.join(texts.withColumnRenamed("shingles", "x"), "doc_id")
-        .join(texts.select(F.col("doc_id").alias("match_doc_id"), F.col("shingles").alias("y")), "match_doc_id")
-        .select("doc_id", "match_doc_id", "lo", "hi", "x", "y")
-        .mapInArrow(compared, "doc_id long, first_word int, end_word int, match_doc_id long, likeness double"))
+        pairs.join(texts, "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
+        .join(texts.withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
+        .select("doc_id", "match_doc_id", "lo", "x", "y")
+        .mapInArrow(compared, "doc_id long, first_word int, end_word int, match_doc_id long, likeness double").distinct())
