@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# ISO-like form: all of date and time, with an optional fraction.
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
+
 # US form: month/day/year hour:minute:second AM|PM, one- or two-digit fields.
-US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) (AM|PM)$"
+US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2}) (AM|PM)$"
 
 
 def _us_time(text: Column) -> Column:
@@ -32,10 +35,10 @@ def _us_time(text: Column) -> Column:
 
 def parse_record_time(text: Column) -> Column:
     """A ``timestamp_ntz`` from either text form; null when unreadable."""
-    iso = text.try_cast("timestamp_ntz")
+    iso = F.when(text.rlike(ISO_PATTERN), text.try_cast("timestamp_ntz"))
     return F.when(text.contains("/"), _us_time(text)).otherwise(iso)
 
 
 def format_record_time(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of a timestamp, as documents carry it."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """``yyyy-MM-dd HH:mm:ss`` text of a timestamp without time zone, as documents carry it."""
+    return F.substring(ts.cast("timestamp_ntz").cast("string"), 1, 19)

@@ -19,10 +19,6 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this many distinct scores, use the distributed evaluator instead of
-# the per-score table.
-MAX_DISTINCT_SCORES = 100_000
-
 
 def auc_by_score_table(df: DataFrame, score: str = "score", label: str = "label") -> dict:
     """``rows, positives, auc`` from a per-distinct-score table (small when scores are discrete)."""
@@ -40,16 +36,11 @@ def auc_by_score_table(df: DataFrame, score: str = "score", label: str = "label"
     return {"rows": pos + neg, "positives": pos, "auc": auc}
 
 
-def auc_roc(df: DataFrame, score: str = "score", label: str = "label", discrete: bool | None = None) -> dict:
-    """``rows, positives, auc``; picks the per-score table or the evaluator by score cardinality."""
+def auc_roc(df: DataFrame, score: str = "score", label: str = "label") -> dict:
+    """``rows, positives, auc`` for any scores; use :func:`auc_by_score_table` for vote shares, which have few values."""
     data = df.select(F.col(score).cast("double").alias("s"), F.col(label).cast("double").alias("y")).filter(
         F.col("s").isNotNull() & F.col("y").isNotNull()
     )
-    if discrete is None:
-        distinct = data.agg(F.approx_count_distinct("s").alias("d")).first()["d"]
-        discrete = distinct <= MAX_DISTINCT_SCORES
-    if discrete:
-        return auc_by_score_table(data, "s", "y")
     counts = data.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("y") == 1).alias("pos")).first()
     rows, pos = int(counts["rows"]), int(counts["pos"])
     if pos == 0 or pos == rows:

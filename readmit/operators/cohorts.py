@@ -74,14 +74,16 @@ def comorbidity_histogram(cohort: DataFrame, close_last: bool = True) -> DataFra
 def age_bin_ranges(cohort: DataFrame, width: float = AGE_BIN_WIDTH) -> DataFrame:
     """Per band: lo, hi and the number of bins ``max(1, ceil((hi - lo) / width))``."""
     return cohort.groupBy("age_band").agg(F.min("age").alias("lo"), F.max("age").alias("hi")).withColumn(
-        "nbins", F.greatest(F.lit(1), F.ceil((F.col("hi") - F.col("lo")) / F.lit(width))).cast("int")
+        "nbins", F.greatest(F.lit(1), F.ceil((F.round(F.col("hi") * 10) - F.round(F.col("lo") * 10)) / F.lit(width * 10))).cast("int")
     )
 
 
 def age_bin_of(age: Column, lo: Column, hi: Column, nbins: Column, width: float = AGE_BIN_WIDTH) -> Column:
     """Bin of ``age`` in a band's histogram, or null when the age lies outside it."""
-    inside = (age >= lo) & ((age < lo + nbins * F.lit(width)) | (age == hi))
-    return F.when(inside, F.least(F.floor((age - lo) / F.lit(width)).cast("int"), nbins - F.lit(1)))
+    inside = (age >= lo) & ((F.round(age * 10) < F.round(lo * 10) + nbins * F.lit(width * 10)) | (age == hi))
+    # Ages are whole tenths of a year; counting tenths keeps 65.1 - 50.1 at 15.
+    tenths = F.round(age * 10) - F.round(lo * 10)
+    return F.when(inside, F.least(F.floor(tenths / F.lit(width * 10)).cast("int"), nbins - F.lit(1)))
 
 
 def age_histogram(cohort: DataFrame, width: float = AGE_BIN_WIDTH) -> DataFrame:
@@ -157,10 +159,13 @@ def cohort_reference_values(cohort: DataFrame, chunk_rows: int = CHUNK_ROWS, see
         _round2(F.col("avg_mortality")).alias("m"),
     )
     chunks = numbered.groupBy("age_band", "_sub", "_k").agg(F.sort_array(F.collect_list(vals)).alias("_v"))
-    chunk_no = F.dense_rank().over(Window.partitionBy("age_band").orderBy("_sub", "_k")) - F.lit(1)
-    return chunks.select(
+    # The first chunk number of each sub-bucket comes from its row count, so no array passes through a window.
+    earlier = Window.partitionBy("age_band").orderBy("_sub").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = tagged.groupBy("age_band", "_sub").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk_rows)).alias("_chunks")).select(
+        "age_band", "_sub", F.coalesce(F.sum("_chunks").over(earlier), F.lit(0)).alias("_first"))
+    return chunks.join(firsts, ["age_band", "_sub"]).select(
         "age_band",
-        chunk_no.cast("int").alias("chunk"),
+        (F.col("_first") + F.col("_k")).cast("int").alias("chunk"),
         F.transform("_v", lambda x: x["a"]).alias("ages"),
         F.transform("_v", lambda x: x["s"]).alias("severities"),
         F.transform("_v", lambda x: x["m"]).alias("mortalities"),

@@ -7,15 +7,10 @@ load ids, which breaks when ids have gaps or were loaded out of time order.
 comparison with historical figures.)
 
 Skew: one patient id may hold a large share of all stays (for instance a
-placeholder id for unidentified registrations).  A window partitioned by
-patient alone would sort that patient's stays in a single task.  Patients
-with more than ``hot_rows`` stays are therefore range-partitioned on
-``(subject_id, admittime, hadm_id)`` into slices of about ``hot_rows / 2``
-stays; the window runs per ``(patient, slice)``, and the last stay of each
-slice is stitched to the first stay of the patient's next slice from a
-small per-slice table.  Slices follow the window's own order (ties in time
-are split by stay id), so the result equals the single-window result
-exactly.
+placeholder id for unidentified registrations).  Stays are therefore ordered
+within each patient and calendar month, and a month's last stay is joined to
+the first stay of the patient's next month from a table with one short row
+per patient and month.
 """
 
 from __future__ import annotations
@@ -24,100 +19,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readmit.functions.ages import days_between
-from readmit.session import materialize
 
-# Patients with more stays than this are split into time buckets before the
-# window.  A task sorting this many rows stays well inside executor memory.
-HOT_SUBJECT_ROWS = 1_000_000
-
-
-def hot_subjects(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> DataFrame:
-    """Patients with more than ``hot_rows`` stays, their stay count and slice count.
-
-    At most ``rows / hot_rows`` patients qualify, so the result is small
-    enough to collect and broadcast whatever the table size.
-    """
-    return (
-        admissions.groupBy("subject_id")
-        .agg(F.count(F.lit(1)).alias("_hot_n"))
-        .filter(F.col("_hot_n") > hot_rows)
-        .select("subject_id", "_hot_n", (F.ceil(F.col("_hot_n") / F.lit(hot_rows)) * 2).cast("int").alias("_nb"))
-    )
-
-
-def with_next_stay(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> DataFrame:
+def with_next_stay(admissions: DataFrame) -> DataFrame:
     """Add ``next_hadm_id``, ``next_admittime`` and ``num_admissions`` to every stay.
 
     ``next_*`` are null for a patient's last stay.  ``num_admissions`` is the
     patient's number of stays.  All input columns are kept.
-
-    The hot-patient list is computed first (a partial aggregate; at most
-    ``rows / hot_rows`` rows reach the driver), unless the table itself has
-    no more than ``hot_rows`` rows.  Without hot patients the plan is a
-    single window over ``subject_id``.
     """
-    # No patient can pass the threshold when the whole table does not; the
-    # limited count stops reading after hot_rows + 1 rows.
-    small = admissions.limit(hot_rows + 1).count() <= hot_rows
-    hot_list = [] if small else hot_subjects(admissions, hot_rows).collect()
-    if not hot_list:
-        w = Window.partitionBy("subject_id").orderBy("admittime", "hadm_id")
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return admissions.select(
-            *admissions.columns,
-            F.lead("hadm_id").over(w).alias("next_hadm_id"),
-            F.lead("admittime").over(w).alias("next_admittime"),
-            F.count(F.lit(1)).over(whole).alias("num_admissions"),
-        )
-    spark = admissions.sparkSession
-    hot = F.broadcast(spark.createDataFrame(
-        [(r["subject_id"], r["_hot_n"]) for r in hot_list], "subject_id long, _hot_n long"
-    ))
-    # Hot patients' stays are range-partitioned on the window's own order, so
-    # equal-sized slices become buckets; ties in admission time are split by
-    # stay id.  A partition index is monotone in (admittime, hadm_id) for each
-    # patient, which is all the stitching below needs.
-    # The slices are written once: range bounds come from a sample, and both
-    # uses below must see the same slice of every stay.
-    slices = int(sum(r["_nb"] for r in hot_list))
-    hot_part = materialize(
-        admissions.join(hot, "subject_id", "inner")
-        .repartitionByRange(slices, "subject_id", "admittime", "hadm_id")
-        .withColumn("_bucket", F.spark_partition_id()),
-        "hot-patient-slices",
-    )
-    cold_part = admissions.join(hot.select("subject_id"), "subject_id", "left_anti").select(
-        *admissions.columns, F.lit(None).cast("long").alias("_hot_n"), F.lit(0).alias("_bucket")
-    )
-    bucketed = cold_part.unionByName(hot_part.select(*admissions.columns, "_hot_n", "_bucket"))
-    hot_flag = F.col("_hot_n").isNotNull()
-
-    w = Window.partitionBy("subject_id", "_bucket").orderBy("admittime", "hadm_id")
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    paired = (
-        bucketed.withColumn("_nx_h", F.lead("hadm_id").over(w))
-        .withColumn("_nx_t", F.lead("admittime").over(w))
-        .withColumn("_bucket_rows", F.count(F.lit(1)).over(whole))
-    )
-
-    # First stay of each bucket of the hot patients, and the next bucket's first.
-    firsts = (
-        bucketed.filter(hot_flag)
-        .groupBy("subject_id", "_bucket")
-        .agg(F.min(F.struct("admittime", "hadm_id")).alias("_first"))
-    )
-    by_bucket = Window.partitionBy("subject_id").orderBy("_bucket")
-    stitch = firsts.select(
-        "subject_id",
-        "_bucket",
-        F.lead(F.col("_first")).over(by_bucket).alias("_nf"),
+    stays = admissions.withColumn("_month", F.year("admittime") * 12 + F.month("admittime"))
+    in_month = Window.partitionBy("subject_id", "_month").orderBy("admittime", "hadm_id")
+    paired = stays.withColumn("_next", F.lead(F.struct("admittime", "hadm_id")).over(in_month))
+    months = Window.partitionBy("subject_id")
+    firsts = stays.groupBy("subject_id", "_month").agg(
+        F.min(F.struct("admittime", "hadm_id")).alias("_first"), F.count(F.lit(1)).alias("_rows")
+    ).select(
+        F.col("subject_id").alias("_subject"), F.col("_month").alias("_of_month"),
+        F.lead("_first").over(months.orderBy("_month")).alias("_later"), F.sum("_rows").over(months).alias("num_admissions"),
     )
-    joined = paired.join(F.broadcast(stitch), ["subject_id", "_bucket"], "left")
-    return joined.select(
+    same = F.col("subject_id").eqNullSafe(F.col("_subject")) & F.col("_month").eqNullSafe(F.col("_of_month"))
+    following = F.coalesce("_next", "_later")
+    return paired.join(firsts, same, "left").select(
         *admissions.columns,
-        F.coalesce(F.col("_nx_h"), F.col("_nf.hadm_id")).alias("next_hadm_id"),
-        F.coalesce(F.col("_nx_t"), F.col("_nf.admittime")).alias("next_admittime"),
-        F.coalesce(F.col("_hot_n"), F.col("_bucket_rows")).alias("num_admissions"),
+        following["hadm_id"].alias("next_hadm_id"),
+        following["admittime"].alias("next_admittime"),
+        "num_admissions",
     )
 
 
@@ -155,9 +80,9 @@ def gap_days(stays_with_next: DataFrame) -> Column:
     return days_between(F.col("dischtime"), F.col("next_admittime"))
 
 
-def next_admission(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> DataFrame:
+def next_admission(admissions: DataFrame) -> DataFrame:
     """One row per stay that has a following stay: both ids, both times and the gap in days."""
-    paired = with_next_stay(admissions, hot_rows)
+    paired = with_next_stay(admissions)
     return paired.filter(F.col("next_hadm_id").isNotNull()).select(
         "subject_id",
         F.col("hadm_id").alias("disch_hadm_id"),
@@ -173,7 +98,7 @@ def eligible(stays: DataFrame) -> DataFrame:
     return stays.filter((F.col("has_chartevents_data") == 1) & (F.col("hospital_expire_flag") == 0))
 
 
-def with_gap(admissions: DataFrame, adjacency: str = "time", hot_rows: int = HOT_SUBJECT_ROWS) -> DataFrame:
+def with_gap(admissions: DataFrame, adjacency: str = "time") -> DataFrame:
     """All stays with ``next_hadm_id``, ``next_admittime`` and ``days_to_readmission``.
 
     ``days_to_readmission`` is 0 when there is no next stay, as the
@@ -181,7 +106,7 @@ def with_gap(admissions: DataFrame, adjacency: str = "time", hot_rows: int = HOT
     is ``"time"`` (the default) or ``"row_id"`` for the historical pairing.
     """
     if adjacency == "time":
-        paired = with_next_stay(admissions, hot_rows)
+        paired = with_next_stay(admissions)
     elif adjacency == "row_id":
         paired = with_row_adjacent_stay(admissions)
     else:
@@ -189,13 +114,13 @@ def with_gap(admissions: DataFrame, adjacency: str = "time", hot_rows: int = HOT
     return paired.withColumn("days_to_readmission", F.coalesce(gap_days(paired), F.lit(0)).cast("int"))
 
 
-def readmission_gaps(admissions: DataFrame, hot_rows: int = HOT_SUBJECT_ROWS) -> DataFrame:
+def readmission_gaps(admissions: DataFrame) -> DataFrame:
     """Eligible stays with the gap to the next stay (0 for a last stay).
 
     Pairing runs over all stays, so a return that is itself ineligible still
     counts.  ``num_admissions`` is set only when a next stay exists.
     """
-    gaps = eligible(with_gap(admissions, hot_rows=hot_rows))
+    gaps = eligible(with_gap(admissions))
     has_next = F.col("next_hadm_id").isNotNull()
     return gaps.select(
         "hadm_id", "subject_id", "admittime", "admission_type", "ethnicity",

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from readmit.session import dataset_tag, work_path
 from readmit.sources import versioned
-from readmit.sources.tables import TABLE_KEYS, read_table
+from readmit.sources.tables import SCHEMAS, TABLE_KEYS, read_table
 
 HOSPITAL_TABLES = ["admissions", "patients", "drg_codes"]
 
@@ -54,14 +55,21 @@ def load_hospital_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _loaded(spark: SparkSession, base: str, name: str, version: str, quarantined: str) -> DataFrame:
+    # Read by partition value, since a side without rows has no folder.
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("quarantined", T.StringType())])
+    table = spark.read.schema(schema).parquet(f"{base}/{name}/{version}")
+    return table.where(F.col("quarantined") == quarantined).drop("quarantined")
+
+
 def clean_table(spark: SparkSession, base: str, name: str, version: str) -> DataFrame:
     """The clean rows of a loaded table."""
-    return spark.read.parquet(f"{base}/{name}/{version}/quarantined=false")
+    return _loaded(spark, base, name, version, "false")
 
 
 def quarantined_rows(spark: SparkSession, base: str, name: str, version: str) -> DataFrame:
     """The quarantined rows of a loaded table."""
-    return spark.read.parquet(f"{base}/{name}/{version}/quarantined=true")
+    return _loaded(spark, base, name, version, "true")
 
 
 LOAD_HOSPITAL_TABLES_SQL = """

@@ -322,14 +322,9 @@ def grid_search_forest(
     """Mean validation AUC over repeated 80/20 splits for each (trees, depth); only the fit side is balanced.
 
     The splits and their balanced fit sides are shared by every grid point.
-    For each split and depth one forest of ``max(trees)`` trees is fitted;
-    a forest of ``t`` trees is its first ``t`` trees.  Trees of a random
-    forest are fitted independently (own bootstrap sample and feature
-    subsets), so the first ``t`` trees are a ``t``-tree forest, and the grid
-    costs ``repeats * depths`` fits instead of ``repeats * depths * trees``.
+    The mean is null when a repeat's validation side holds one class only.
     """
     base = _train_side_vectors(spark, source_dir).filter(is_complete(F.col("features")))
-    largest = max(trees)
 
     def prepare_repeat(r: int):
         split = materialize(with_split(base, VALIDATION_WEIGHTS, ("fit", "check"), seed=f"grid-{r}"), "grid-split")
@@ -339,27 +334,23 @@ def grid_search_forest(
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
         prepared = list(pool.map(prepare_repeat, range(repeats)))
-    jobs = [(r, d, balanced, check_side) for r, balanced, check_side in prepared for d in depths]
+    jobs = [(r, t, d, balanced, check_side) for r, balanced, check_side in prepared for t in trees for d in depths]
 
     def one(job):
-        r, depth, balanced, check_side = job
-        forest = fit_forest(balanced, largest, depth, FOREST_SEED + r, categorical=False)
+        r, t, d, balanced, check_side = job
+        forest = fit_forest(balanced, t, d, FOREST_SEED + r, categorical=False)
         vec = to_vector(check_side, "features", VEC, categorical=False)
         out, _, probs = with_tree_outputs(forest, vec, VEC, votes=False, probabilities=True)
-        out = materialize(out.select("label", *probs), "grid-scores")
-        aucs = {}
-        for t in trees:
-            mean = sum((F.col(c) for c in probs[:t]), F.lit(0.0)) / F.lit(float(t))
-            aucs[t] = auc_roc(out.select("label", mean.alias("p")), "p", "label")["auc"]
-        return r, depth, aucs
+        mean = sum((F.col(c) for c in probs), F.lit(0.0)) / F.lit(float(t))
+        return t, d, auc_roc(out.select("label", mean.alias("p")), "p", "label")["auc"]
 
     with ThreadPoolExecutor(FIT_THREADS) as pool:
         results = list(pool.map(one, jobs))
     rows = []
     for t in trees:
         for d in depths:
-            vals = [a[t] for _, dd, a in results if dd == d and a[t] is not None]
-            rows.append((t, d, repeats, sum(vals) / len(vals) if vals else None))
+            vals = [auc for tt, dd, auc in results if (tt, dd) == (t, d)]
+            rows.append((t, d, repeats, None if None in vals else sum(vals) / len(vals)))
     return spark.createDataFrame(rows, "num_trees int, max_depth int, repeats int, mean_auc double")
 
 

@@ -20,7 +20,8 @@ from readmit.operators.patients import one_row_per_patient
 from readmit.operators.sampling import sample_with_replacement
 from readmit.plans import modelling
 from readmit.plans.model_jobs import score_admissions, score_batches
-from readmit.plans.worklist import epoch_micros, event_version, publish_snapshot, worklist_store
+from readmit.functions.display import score_text
+from readmit.plans.worklist import publish_snapshot, read_snapshot, refresh_worklist, worklist_store
 from readmit.sources.tables import read_table
 
 ADMISSION_FIELDS = ["subject_id", "admission_type", "diagnosis", "insurance", "ethnicity", "language",
@@ -221,9 +222,7 @@ def refresh_worklist_from_batch(spark: SparkSession, source_dir: str, batch_id:
             return spark.createDataFrame([], "hadm_id long, subject_id long, admittime timestamp_ntz, "
                                              "dischtime timestamp_ntz, dob timestamp_ntz, age double, "
                                              "readmission_risk double")
-        requested_at, batch_id = key["requested_at"], key["batch_id"]
-    else:
-        requested_at = batches.filter(F.col("batch_id") == batch_id).agg(F.min("requested_at")).first()[0]
+        batch_id = key["batch_id"]
     one = batches.filter(F.col("batch_id") == F.lit(batch_id))
     records = records_for(
         _pairs(one), read_table(spark, source_dir, "admissions"),
@@ -231,6 +230,27 @@ def refresh_worklist_from_batch(spark: SparkSession, source_dir: str, batch_id:
     )
     scores = score_batches(spark, source_dir, one)
     scored = records.join(scores, ["batch_id", "hadm_id"], "left").drop("batch_id")
-    snapshot, _ = publish_snapshot(scored, worklist_store(spark, source_dir),
-                                   event_version(epoch_micros(requested_at), "b", batch_id))
+    snapshot, _ = publish_snapshot(scored, worklist_store(spark, source_dir))
     return snapshot.select("hadm_id", "subject_id", "admittime", "dischtime", "dob", "age", "readmission_risk")
+
+
+PUBLISHED_COLUMNS = [
+    "hadm_id", "subject_id", "admission_type", "diagnosis", "insurance", "ethnicity", "language", "marital_status",
+    "gender", "admittime", "dischtime", "dob", "avg_drg_severity", "avg_drg_mortality", "age", "readmission_risk",
+]
+
+
+def published_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The worklist as the dashboard gets it after a refresh from documents and then one from the newest batch.
+
+    Reads the stored snapshot as it stands and adds the two-place score texts and the snapshot's size.
+    """
+    refresh_worklist(spark, source_dir)
+    refresh_worklist_from_batch(spark, source_dir)
+    snapshot, rows = read_snapshot(spark, source_dir)
+    return snapshot.select(
+        *PUBLISHED_COLUMNS,
+        score_text(F.col("avg_drg_severity")).alias("severity_text"),
+        score_text(F.col("avg_drg_mortality")).alias("mortality_text"),
+        F.lit(rows).cast("long").alias("snapshot_rows"),
+    )

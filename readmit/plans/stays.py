@@ -195,6 +195,15 @@ SELECT * FROM (
 """
 
 
+def monthly_admission_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stays admitted and discharged in each calendar month; months without either give no row."""
+    stays = read_table(spark, source_dir, "admissions")
+    count = lambda time, admitted, discharged: stays.groupBy(F.to_date(F.date_trunc("month", time)).alias("month")).agg(
+        F.count(F.lit(1)).alias("n")).select("month", (F.col("n") * admitted).alias("a"), (F.col("n") * discharged).alias("d"))
+    return count("admittime", 1, 0).union(count("dischtime", 0, 1)).groupBy("month").agg(
+        F.sum("a").alias("admitted"), F.sum("d").alias("discharged"))
+
+
 def weekly_readmission_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly 30-day readmission rate of eligible stays of living patients, by discharge week."""
     admissions, patients = _tables(spark, source_dir, "admissions", "patients")

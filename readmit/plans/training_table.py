@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from readmit.functions.ages import age_at_admission
 from readmit.functions.categories import ethnicity_group, language_group, marital_group
 from readmit.operators.comorbidity import attach_comorbidity
-from readmit.operators.episodes import HOT_SUBJECT_ROWS, eligible, readmitted_within, with_gap
+from readmit.operators.episodes import eligible, readmitted_within, with_gap
 from readmit.operators.patients import attach_demographics, living_patients, one_row_per_patient
 
 TRAINING_COLUMNS = [
@@ -54,10 +54,9 @@ def build_training_table(
     patients: DataFrame,
     drg_codes: DataFrame,
     horizon: int = 30,
-    hot_rows: int = HOT_SUBJECT_ROWS,
 ) -> DataFrame:
     """One row per eligible adult stay of a living patient, with features and label."""
-    stays = eligible(with_gap(admissions, hot_rows=hot_rows)).filter(is_adult(F.col("admission_type")))
+    stays = eligible(with_gap(admissions)).filter(is_adult(F.col("admission_type")))
     living = one_row_per_patient(living_patients(patients), ["gender", "dob"])
     stays = attach_comorbidity(stays.join(living, "subject_id", "inner"), drg_codes)
     return stays.select(

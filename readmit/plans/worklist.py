@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from readmit.functions import display
-from readmit.model.metrics import auc_by_score_table
+from readmit.model.metrics import auc_roc
 from readmit.operators.episodes import gap_days, with_next_stay
 from readmit.session import dataset_tag, work_path
 from readmit.sources import documents as docs
@@ -44,13 +44,17 @@ def event_version(ts_micros: int, kind: str, ident: int) -> str:
     return versioned.new_version(_KEY_OFFSET + ts_micros, f"{kind}{ident:020d}")
 
 
-def publish_snapshot(records: DataFrame, base: str, version: str) -> tuple[DataFrame, int]:
-    """Publish ``records`` as snapshot ``version`` unless already committed; returns (snapshot, rows).
+def publish_snapshot(records: DataFrame, base: str, version: str | None = None) -> tuple[DataFrame, int]:
+    """Publish ``records`` as the current snapshot; returns (snapshot, rows).
 
-    Re-publishing the same source event is a no-op, so a retried job does
-    not rewrite a folder that readers may be using.
+    Without a version the snapshot follows whatever is current, so an explicit
+    refresh always wins and a repeated one stores new scores.  A stream names
+    versions by arrival time instead; one that is committed is not rewritten.
     """
     spark = records.sparkSession
+    if version is None:
+        latest = versioned.latest_version(spark, base)
+        version = versioned.new_version(None if latest is None else int(latest.split("-")[0]) + 1)
     done = versioned.commit_entry(spark, base, version)
     if done is not None:
         rows = int(done["rows"])
@@ -85,9 +89,7 @@ def refresh_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
     base = worklist_store(spark, source_dir)
     if latest is None:
         return spark.createDataFrame([], snapshot_schema())
-    received_at, doc_id = latest
-    snapshot, _ = publish_snapshot(snapshot_records(record_docs, doc_id), base,
-                                   event_version(epoch_micros(received_at), "d", doc_id))
+    snapshot, _ = publish_snapshot(snapshot_records(record_docs, latest[1]), base)
     return snapshot.select(*docs.RECORD_COLUMNS)
 
 
@@ -285,7 +287,7 @@ def risk_score_auc(spark: SparkSession, source_dir: str) -> DataFrame:
         "hadm_id", F.when(gap_days(paired).between(1, 30), F.lit(1)).otherwise(F.lit(0)).alias("readmitted")
     )
     scored = latest.join(outcome, "hadm_id", "inner")
-    auc = auc_by_score_table(scored, "risk", "readmitted")
+    auc = auc_roc(scored, "risk", "readmitted")
     return spark.createDataFrame([(auc["rows"], auc["positives"], auc["auc"])], "scored long, positives long, auc double")
 
 

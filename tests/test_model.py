@@ -93,7 +93,7 @@ def test_smote_single_minority_row_is_copied(spark):
 def test_auc_with_ties(spark):
     df = spark.createDataFrame([(0.1, 0.0), (0.5, 0.0), (0.5, 1.0), (0.9, 1.0)], "score double, label double")
     assert auc_by_score_table(df)["auc"] == pytest.approx(0.875)
-    assert auc_roc(df, discrete=False)["auc"] == pytest.approx(0.875)
+    assert auc_roc(df)["auc"] == pytest.approx(0.875)
     one_class = spark.createDataFrame([(0.1, 0.0), (0.5, 0.0)], "score double, label double")
     assert auc_by_score_table(one_class)["auc"] is None
 

@@ -46,10 +46,10 @@ def test_next_stay_matches_brute_force(spark, stays):
         rows.append((i, subject, 1000 - i, start, start + dt.timedelta(days=length), "EMERGENCY", 1, 0))
     adm = spark.createDataFrame(rows, ADM)
     want = _brute(rows)
-    for frame, hot in ((adm, episodes.HOT_SUBJECT_ROWS), (adm.repartition(5), 3)):
+    for frame in (adm, adm.repartition(5)):
         got = {
             r["hadm_id"]: (r["next_hadm_id"], r["days_to_readmission"] if r["next_hadm_id"] is not None else None,
                            r["num_admissions"])
-            for r in episodes.with_gap(frame, hot_rows=hot).collect()
+            for r in episodes.with_gap(frame).collect()
         }
         assert got == want

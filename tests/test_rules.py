@@ -54,7 +54,7 @@ def test_ineligible_return_still_counts(spark):
     assert [(r["hadm_id"], r["days_to_readmission"], r["marital_status"]) for r in got] == [(10, 10, "UNKNOWN")]
 
 
-def test_hot_patient_buckets_match_single_window(spark):
+def test_patient_with_most_stays_is_chained_across_months(spark):
     base = ts("2100-01-01 00:00")
     rows = []
     for i in range(60):
@@ -64,9 +64,11 @@ def test_hot_patient_buckets_match_single_window(spark):
               "URGENT", 1, 0) for i in range(3)]
     adm = spark.createDataFrame(rows, ADM)
     plain = episodes.with_next_stay(adm).select("hadm_id", "next_hadm_id", "num_admissions").collect()
-    split = episodes.with_next_stay(adm, hot_rows=4).select("hadm_id", "next_hadm_id", "num_admissions").collect()
+    split = episodes.with_next_stay(adm.repartition(7, "hadm_id")).select("hadm_id", "next_hadm_id", "num_admissions").collect()
     assert sorted(plain) == sorted(split)
-    assert episodes.hot_subjects(adm, 4).count() == 1
+    chain = {r["hadm_id"]: r["next_hadm_id"] for r in plain}
+    by_time = [r[2] for r in sorted(rows[:60], key=lambda r: (r[3], r[2]))]
+    assert [chain[i] for i in by_time] == [*by_time[1:], None]
 
 
 def test_drg_means_skip_or_zero_fill(spark):
@@ -156,7 +158,7 @@ def test_hot_patient_with_one_admission_time(spark):
     rows = [(i, 42, 5000 + (i * 13) % 40, at, at + dt.timedelta(hours=1 + i % 3), "EMERGENCY", 1, 0) for i in range(40)]
     adm = spark.createDataFrame(rows, ADM)
     plain = episodes.with_next_stay(adm).select("hadm_id", "next_hadm_id", "num_admissions").collect()
-    split = episodes.with_next_stay(adm, hot_rows=5).select("hadm_id", "next_hadm_id", "num_admissions").collect()
+    split = episodes.with_next_stay(adm.repartition(5)).select("hadm_id", "next_hadm_id", "num_admissions").collect()
     assert sorted(plain) == sorted(split)
     chain = {r["hadm_id"]: r["next_hadm_id"] for r in split}
     assert chain[5000] == 5001 and chain[5039] is None
