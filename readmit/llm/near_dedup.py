@@ -9,15 +9,15 @@ and confirmed on full sets.
 
 Copies with equal sets stand behind one of them.  Each list first links its
 members to its smallest document.  Members that are still in different
-components are then compared with each other, if the shingles that occur
-elsewhere at all allow a link.
+components are then compared with each other, if they have one of their rarest
+shingles in common.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from readmit.llm.components import connected_components
 from readmit.llm.words import mix, shingle_hashes, text_slices, word_hashes
@@ -84,8 +84,12 @@ def _only_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def _own_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Number of each document's shingles that no other of these documents has: doc_id, own."""
+def _rare_shingles(docs: DataFrame, sizes: DataFrame, shingle_words: int) -> DataFrame:
+    """The rarest fifth of each document's set, as far as other documents have it too: doc_id, shingle, place.
+
+    All sets are put in one order, rare shingles first; ``place`` counts from
+    1.  Two sets that share 80 % of their union have a common shingle there.
+    """
 
     def listed(batches):
         for batch in batches:
@@ -93,8 +97,12 @@ def _own_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(s), i)), pa.array(s.view(np.int64))], ["doc_id", "shingle"])
 
     shingles = docs.mapInArrow(listed, "doc_id long, shingle long")
-    single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    return single.groupBy("doc_id").agg(F.count("*").alias("own"))
+    shared = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"), "shared-shingles")
+    own = Window.partitionBy("doc_id")
+    ranked = shingles.join(shared, "shingle").withColumn("rank", F.dense_rank().over(own.orderBy("documents", "shingle")))
+    # Shingles that no other document has come first.
+    ranked = ranked.withColumn("shared", F.max("rank").over(own)).join(sizes, "doc_id").withColumn("place", F.col("n") - F.col("shared") + F.col("rank"))
+    return ranked.where(f"place <= floor(n * {100 - LIKENESS} / 100) + 1").select("doc_id", "shingle", "place").distinct()
 
 
 def _confirm(docs: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
@@ -153,16 +161,18 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     groups = materialize(connected_components(links), "first-components")
     listed = listed.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     listed = materialize(listed, "grouped-documents")
-    open_lists = listed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most").select("key")
+    several = [F.min("component").alias("least"), F.max("component").alias("most")]
+    open_lists = listed.groupBy("key").agg(*several).where("least < most").select("key")
+    left = materialize(listed.join(open_lists, "key", "left_semi").drop("key", "head").distinct(), "open-documents")
+    # In a large group of loose copies few documents have rare shingles in common, so few pairs are left to compare.
+    rare = materialize(_rare_shingles(_only_with(docs, left.select("doc_id")), left.select("doc_id", "n"), shingle_words).join(left, "doc_id"), "rare-shingles")
     step = F.floor(F.log("n") / np.log(100 / LIKENESS))  # sets of like sizes are in the same size class or in neighbouring ones
-    left = materialize(listed.join(open_lists, "key", "left_semi").drop("head").withColumn("size", step), "open-lists")
-    # What only one document has can't be common: in a large group of loose copies this leaves few pairs to compare.
-    own = materialize(_own_shingles(_only_with(docs, left.select("doc_id").distinct()), shingle_words), "own-shingles")
-    left = materialize(left.join(own, "doc_id", "left").withColumn("most", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "open-documents")
-    common = "least(x.most, y.most)"
-    right = left.withColumn("size", F.explode(F.array(F.col("size"), F.col("size") - 1)))
+    rare = rare.join(rare.groupBy("shingle").agg(*several).where("least < most").select("shingle"), "shingle", "left_semi").withColumn("size", step)
+    rare = materialize(rare, "open-shingles")
+    right = rare.withColumn("size", F.explode(F.array(F.col("size"), F.col("size") - 1)))
+    common = "(1 + least(x.n - x.place, y.n - y.place))"  # at most, if this is the first common shingle
     across = (
-        left.alias("x").join(right.alias("y"), ["key", "size"])
+        rare.alias("x").join(right.alias("y"), ["shingle", "size"])
         .where("x.component != y.component and (x.n < y.n or x.n = y.n and x.doc_id < y.doc_id)")
         .where(f"100 * {common} >= {LIKENESS} * (x.n + y.n - {common})").where(_maybe_alike("x", "y"))
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
