@@ -75,24 +75,44 @@ def test_sketches_merge_and_estimate():
     assert (fingerprints.decode(fingerprints.encode(x)) == x).all()
 
 
-def test_near_duplicates(docs, empty):
+def near_groups(texts):
+    """Shingle sets and smallest reachable document of each text, by comparing all pairs."""
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
-    for t in TEXTS:
+    for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(lower))
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= 80 * len(a | b)]
     want = list(range(len(sets)))
     for _ in sets:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    want[i] = want[j] = min(want[i], want[j])
+        for i, j in links:
+            want[i] = want[j] = min(want[i], want[j])
+    return sets, want
+
+
+def test_near_duplicates(docs, empty):
+    sets, want = near_groups(TEXTS)
     got = {r.doc_id: r for r in near_dedup.find_near_duplicates(docs).collect()}
     assert [got[i].component_id for i in range(len(sets))] == want
     assert [got[i].n_shingles for i in range(len(sets))] == [len(s) for s in sets]
     assert near_dedup.find_near_duplicates(empty).count() == 0
 
 
+def test_loose_copies_are_linked_only_where_they_are_alike(spark):
+    # Made-up copies of one text with a few words changed: many share most of it, some pairs 80 %.
+    own, texts = random.Random(3), []
+    for i in range(150):
+        words = (texts[own.randrange(len(texts))] if i % 3 == 2 else BASE).split()
+        for _ in range(own.randint(1, 2) if i % 3 == 2 else own.randint(3, 7)):
+            words[own.randrange(len(words))] = own.choice(WORDS[:20])
+        texts.append(" ".join(words))
+    _, want = near_groups(texts)
+    assert 10 < len(set(want)) < 140
+    docs = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.component_id for r in near_dedup.find_near_duplicates(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_repeated_lines(spark, empty):
     # Made-up lines: a notice, a short line that repeats only beside it, and one that repeats alone.
     notice, short = "All rights are reserved here.", "Ok."
