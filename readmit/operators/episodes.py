@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readmit.functions.ages import days_between
+from readmit.session import materialize
+
 
 def with_next_stay(admissions: DataFrame) -> DataFrame:
     """Add ``next_hadm_id``, ``next_admittime`` and ``num_admissions`` to every stay.
@@ -69,7 +71,8 @@ def admissions_per_patient(admissions: DataFrame) -> DataFrame:
 
 def repeat_patient_admissions(admissions: DataFrame) -> DataFrame:
     """Stays of patients admitted more than once, with the patient's stay count."""
-    counts = admissions_per_patient(admissions).filter(F.col("num_admissions") > 1)
+    # Written first, so that the join can split a patient who has very many stays.
+    counts = materialize(admissions_per_patient(admissions).filter(F.col("num_admissions") > 1), "repeat-patients")
     return admissions.join(counts, "subject_id", "inner").select(
         "row_id", "subject_id", "hadm_id", "admittime", "dischtime", "num_admissions"
     )

@@ -2,9 +2,9 @@
 
 The patients table is keyed by ``subject_id``.  Lookups reduce it to one
 row per patient first (the row with the smallest ``row_id``), so a
-repeated patient row can never multiply stays in a join.  The reduction is
-an aggregate on ``subject_id``, which leaves the data hash-partitioned on
-the join key; the join that follows reuses that partitioning.
+repeated patient row can never multiply stays in a join.  The reduced table
+is written once, because a join with a stored table can split a patient who
+has very many stays over several tasks; one with an aggregate can't.
 """
 
 from __future__ import annotations
@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readmit.functions.ages import age_at_admission
+from readmit.session import materialize
 
 
 def one_row_per_patient(patients: DataFrame, columns: list[str]) -> DataFrame:
     """``subject_id`` plus ``columns`` from the patient row with the smallest ``row_id``."""
     picked = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("row_id")).alias("_p")
-    return (
-        patients.filter(F.col("subject_id").isNotNull())
-        .groupBy("subject_id")
-        .agg(picked)
-        .select("subject_id", *[F.col(f"_p.{c}").alias(c) for c in columns])
-    )
+    people = patients.filter(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(picked)
+    return materialize(people.select("subject_id", *[F.col(f"_p.{c}").alias(c) for c in columns]), "patients")
 
 
 def living_patients(patients: DataFrame) -> DataFrame:

@@ -19,11 +19,13 @@ from readmit.operators.patients import keep_living, living_patients
 from readmit.operators.patients import patients_for_batches as _patients_for_batches
 from readmit.operators.patients import stay_demographics as _stay_demographics
 from readmit.functions.categories import ethnicity_group, language_group, marital_group
+from readmit.functions.ages import days_between
 from readmit.plans.sql_fragments import (
     ADULT, ELIGIBLE, ETHN_SQL, GAPPED_STAYS_CTE, LANG_SQL, LIVING, STATUS_SQL,
     age_record_sql, age_serving_sql, age_training_sql,
 )
 from readmit.plans.training_table import is_adult
+from readmit.session import materialize
 from readmit.sources.tables import read_table
 
 
@@ -357,6 +359,52 @@ def readmission_rates_by_ethnicity_group(spark: SparkSession, source_dir: str) -
     return rates.readmission_rates(grouped, ["ethn"], (30, 90))
 
 
+def post_discharge_outcomes(spark: SparkSession, source_dir: str, horizon: int = 30) -> DataFrame:
+    """What follows a discharge within ``horizon`` days per admission type: readmission, death or neither.
+
+    Covers eligible stays of all known patients.  ``survivor_stays`` and
+    ``survivor_rate`` leave out patients who are known to have died at any
+    time, as the modelling table does, and so show how that shifts the rate.
+    """
+    admissions, patients = _tables(spark, source_dir, "admissions", "patients")
+    people = materialize(
+        patients.groupBy("subject_id").agg(F.min_by("dod", "row_id").alias("dod"), F.min("expire_flag").alias("expire_flag")), "patient-deaths")
+    stays = episodes.eligible(episodes.with_gap(admissions)).join(people, "subject_id")
+    readmitted = episodes.readmitted_within(F.col("days_to_readmission"), horizon)
+    died = ~readmitted & F.coalesce(days_between(F.col("dischtime"), F.col("dod")).between(0, horizon), F.lit(False))
+    survivor = F.col("expire_flag") == 0
+    return stays.groupBy("admission_type").agg(
+        F.count("*").alias("stays"),
+        F.count_if(readmitted).alias("readmitted_30"),
+        F.count_if(died).alias("died_30"),
+        F.count_if(~readmitted & ~died).alias("neither_30"),
+        F.avg(readmitted.cast("double")).alias("readmission_rate"),
+        F.count_if(survivor).alias("survivor_stays"),
+        F.avg(F.when(survivor, readmitted.cast("double"))).alias("survivor_rate"),
+    )
+
+
+POST_DISCHARGE_OUTCOMES_SQL = f"""
+WITH {GAPPED_STAYS_CTE}, people AS (
+  SELECT subject_id, (SELECT dod FROM patients q WHERE q.subject_id = p.subject_id ORDER BY row_id LIMIT 1) AS dod, min(expire_flag) AS expire_flag
+  FROM patients p GROUP BY subject_id
+), outcomes AS (
+  SELECT admission_type, expire_flag,
+         CASE WHEN days_to_readmission BETWEEN 1 AND 30 THEN 'readmitted'
+              WHEN CAST(dod AS DATE) - CAST(dischtime AS DATE) BETWEEN 0 AND 30 THEN 'died' ELSE 'neither' END AS outcome
+  FROM gapped JOIN people USING (subject_id) WHERE {ELIGIBLE}
+)
+SELECT admission_type, count(*) AS stays,
+       count(*) FILTER (outcome = 'readmitted') AS readmitted_30,
+       count(*) FILTER (outcome = 'died') AS died_30,
+       count(*) FILTER (outcome = 'neither') AS neither_30,
+       count(*) FILTER (outcome = 'readmitted') / count(*) AS readmission_rate,
+       count(*) FILTER (expire_flag = 0) AS survivor_stays,
+       count(*) FILTER (expire_flag = 0 AND outcome = 'readmitted') / nullif(count(*) FILTER (expire_flag = 0), 0) AS survivor_rate
+FROM outcomes GROUP BY admission_type
+"""
+
+
 READMISSION_RATES_BY_ETHNICITY_GROUP_SQL = f"""
 WITH {GAPPED_STAYS_CTE}
 SELECT {ETHN_SQL} AS ethn,

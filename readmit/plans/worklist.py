@@ -231,28 +231,25 @@ def worklist_display_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 def flatten_record_docs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document entry as a typed row, stored as a table.
 
-    Rows of a document whose declared count differs from its number of
-    entries carry ``count_mismatch = true``, so such documents can be
-    listed from the stored table without parsing the bodies again.
+    Documents whose declared count differs from their number of entries,
+    those without entries included, are stored as a table of their own
+    (``mismatched_documents``).
     """
     record_docs = read_table(spark, source_dir, "record_docs")
     tag = dataset_tag(source_dir)
     flat = docs.flatten(record_docs).select(
         "doc_id", "batch_id", "received_at", "hadm_id", "subject_id", *docs.STRING_FIELDS,
         "admittime", "dischtime", "dob", "readmission_risk", F.col("declared_count").cast("long"),
-        (~F.col("declared_count").eqNullSafe(F.col("entry_count").cast("long"))).alias("count_mismatch"),
     )
     base = work_path(spark, "record_history_batch", tag)
     version, _ = versioned.publish(flat, base)
-    return spark.read.parquet(f"{base}/{version}").drop("count_mismatch")
+    versioned.publish(docs.documents_with_wrong_count(record_docs), work_path(spark, "record_count_mismatches", tag))
+    return spark.read.parquet(f"{base}/{version}")
 
 
-def mismatched_documents(spark: SparkSession, flattened_table: str) -> DataFrame:
-    """Documents flagged in a stored flattened table: doc_id, batch_id and the declared count."""
-    return (
-        spark.read.parquet(flattened_table).filter(F.col("count_mismatch"))
-        .select("doc_id", "batch_id", "declared_count").distinct()
-    )
+def mismatched_documents(spark: SparkSession, source_dir: str) -> DataFrame | None:
+    """Documents that ``flatten_record_docs`` flagged: doc_id, batch_id, received_at, declared_count, entries."""
+    return versioned.read_latest(spark, work_path(spark, "record_count_mismatches", dataset_tag(source_dir)))
 
 
 def risk_score_documents(spark: SparkSession, source_dir: str) -> DataFrame:

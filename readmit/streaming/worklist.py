@@ -43,13 +43,14 @@ def document_stream(spark: SparkSession, stream_dir: str, name_glob: str = "reco
 
 
 def _first_entry_per_stay(entries: DataFrame) -> DataFrame:
-    """Entries with a stay id listed twice in one document keep their first occurrence (no state)."""
+    """A stay id, or none, listed twice in one document keeps its first entry (no state)."""
     env = docs.parsed(entries)
-    items = F.filter(F.coalesce(F.col("env.documents"), F.array()), lambda e: e["hadm_id"].isNotNull())
-    ids = F.transform(items, lambda e: e["hadm_id"])
-    firsts = F.filter(items, lambda e, i: ~F.array_contains(F.slice(ids, 1, i), e["hadm_id"]))
-    return env.select("doc_id", "batch_id", "received_at", F.explode(firsts).alias("e")).select(
-        "doc_id", "batch_id", "received_at", F.col("e.hadm_id").alias("hadm_id"), F.col("e.patientInfo").alias("info")
+    items = F.col("env.documents")
+    key = lambda e: F.coalesce(e["hadm_id"].cast("string"), F.lit(""))
+    keys = F.transform(items, key)
+    firsts = F.filter(items, lambda e, i: F.array_position(keys, key(e)) == i + 1)
+    return env.select("doc_id", "batch_id", "received_at", F.col("env.count").cast("long").alias("declared_count"), F.explode(firsts).alias("e")).select(
+        "doc_id", "batch_id", "received_at", "declared_count", F.col("e.hadm_id").alias("hadm_id"), F.col("e.patientInfo").alias("info")
     )
 
 
@@ -59,7 +60,7 @@ def worklist_history_stream(spark: SparkSession, source_dir: str, stream_dir: st
     base = output_dir or work_path(spark, "streams", dataset_tag(source_dir), "record_history")
     stream = document_stream(spark, stream_dir or source_dir).dropDuplicates(["doc_id"])
     rows = _first_entry_per_stay(stream).select(
-        "doc_id", "batch_id", "received_at", "hadm_id", *docs.record_fields()
+        "doc_id", "batch_id", "received_at", "hadm_id", *docs.record_fields(), "declared_count"
     )
     query = (
         rows.writeStream.format("parquet")

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from readmit.sources.documents import documents_with_wrong_count
 from readmit.functions.times import format_record_time, parse_record_time
 from readmit.operators import cohorts
 from readmit.plans import stays, worklist
@@ -56,3 +57,10 @@ def test_monthly_volume_counts_every_stay_twice(spark):
     n = spark.read.parquet(sf_dir("sf0.001") + "/admissions.parquet").count()
     assert months.agg(F.sum("admitted"), F.sum("discharged")).first() == (n, n)
     assert months.count() == months.select("month").distinct().count()
+
+
+def test_documents_without_entries_are_flagged(spark):
+    # Made-up documents: one declares five entries and lists none, one is right.
+    bodies = [(1, '{"count": 5, "documents": []}'), (2, '{"count": 1, "documents": [{"hadm_id": 7, "patientInfo": {}}]}')]
+    record_docs = spark.createDataFrame([(i, i, None, b) for i, b in bodies], "doc_id long, batch_id long, received_at timestamp_ntz, body string")
+    assert [(r.doc_id, r.declared_count, r.entries) for r in documents_with_wrong_count(record_docs).collect()] == [(1, 5, 0)]

@@ -25,6 +25,7 @@ CASES = [
     (stays.category_groups, stays.CATEGORY_GROUPS_SQL),
     (stays.stay_demographics, stays.STAY_DEMOGRAPHICS_SQL),
     (stays.age_formulas, stays.AGE_FORMULAS_SQL),
+    (stays.post_discharge_outcomes, stays.POST_DISCHARGE_OUTCOMES_SQL),
     (stays.patients_for_batches, stays.PATIENTS_FOR_BATCHES_SQL),
 ]
 
