@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from readmit.llm.components import connected_components
 from readmit.llm.words import mix, shingle_hashes, text_slices, word_hashes
@@ -28,6 +28,7 @@ LIKENESS = 80  # per cent of the union that linked sets share
 LONG_RUN, SHORT_RUN, SMALL_SET = 4, 2, 15  # sets of at most 15 shingles may share only runs of two
 BUCKETS, UNLIKE_BUCKETS = 256, 56  # at 80 % likeness 26 buckets differ on average, with a deviation of 5
 BROADCAST_IDS = 2_000_000
+COUNTERS = 1 << 20  # counters of shingle frequencies, 8 MB for each task at every size of input
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int):
@@ -84,25 +85,41 @@ def _only_with(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
-def _rare_shingles(docs: DataFrame, sizes: DataFrame, shingle_words: int) -> DataFrame:
-    """The rarest fifth of each document's set, as far as other documents have it too: doc_id, shingle, place.
+def _shingle_counts(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """In how many documents the shingles of each counter occur; a shingle's lowest bits choose its counter."""
 
-    All sets are put in one order, rare shingles first; ``place`` counts from
-    1.  Two sets that share 80 % of their union have a common shingle there.
+    def counted(batches):
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for s in shingle_sets(batch["text"], shingle_words):
+                np.add.at(total, s & np.uint64(COUNTERS - 1), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "documents"])
+
+    sums = docs.mapInArrow(counted, "counter long, documents long").groupBy("counter").agg(F.sum("documents").alias("documents")).toArrow()
+    out = np.zeros(COUNTERS, np.int64)
+    out[sums["counter"].to_numpy()] = sums["documents"].to_numpy()
+    return out
+
+
+def _rare_shingles(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The rarest fifth of each document's set, as far as other documents may have it too: doc_id, shingle, place.
+
+    All sets are put in one order, shingles with low counters first; ``place``
+    counts from 1.  Two sets that share 80 % of their union have a common
+    shingle there, whatever the order is.
     """
+    counts = _shingle_counts(docs, shingle_words)
 
     def listed(batches):
         for batch in batches:
             for i, s in zip(batch["doc_id"].to_pylist(), shingle_sets(batch["text"], shingle_words)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(s), i)), pa.array(s.view(np.int64))], ["doc_id", "shingle"])
+                documents = counts[s & np.uint64(COUNTERS - 1)]
+                first = np.lexsort((s, documents))[: len(s) * (100 - LIKENESS) // 100 + 1]
+                place = np.flatnonzero(documents[first] > 1)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(place), i)), pa.array(s[first[place]].view(np.int64)), pa.array(place + 1)], ["doc_id", "shingle", "place"])
 
-    shingles = docs.mapInArrow(listed, "doc_id long, shingle long")
-    shared = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"), "shared-shingles")
-    own = Window.partitionBy("doc_id")
-    ranked = shingles.join(shared, "shingle").withColumn("rank", F.dense_rank().over(own.orderBy("documents", "shingle")))
-    # Shingles that no other document has come first.
-    ranked = ranked.withColumn("shared", F.max("rank").over(own)).join(sizes, "doc_id").withColumn("place", F.col("n") - F.col("shared") + F.col("rank"))
-    return ranked.where(f"place <= floor(n * {100 - LIKENESS} / 100) + 1").select("doc_id", "shingle", "place").distinct()
+    return docs.mapInArrow(listed, "doc_id long, shingle long, place long").distinct()
 
 
 def _confirm(docs: DataFrame, pairs: DataFrame, shingle_words: int) -> DataFrame:
@@ -165,7 +182,7 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5) -> DataFrame:
     open_lists = listed.groupBy("key").agg(*several).where("least < most").select("key")
     left = materialize(listed.join(open_lists, "key", "left_semi").drop("key", "head").distinct(), "open-documents")
     # In a large group of loose copies few documents have rare shingles in common, so few pairs are left to compare.
-    rare = materialize(_rare_shingles(_only_with(docs, left.select("doc_id")), left.select("doc_id", "n"), shingle_words).join(left, "doc_id"), "rare-shingles")
+    rare = materialize(_rare_shingles(_only_with(docs, left.select("doc_id")), shingle_words).join(left, "doc_id"), "rare-shingles")
     step = F.floor(F.log("n") / np.log(100 / LIKENESS))  # sets of like sizes are in the same size class or in neighbouring ones
     rare = rare.join(rare.groupBy("shingle").agg(*several).where("least < most").select("shingle"), "shingle", "left_semi").withColumn("size", step)
     rare = materialize(rare, "open-shingles")
