@@ -277,10 +277,11 @@ def age_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     return _cohorts.age_histogram(stored_cohort(spark, source_dir))
 
 
+# Ages are tenths of a year; differences are taken between decimals, which hold them exactly.
 _AGE_HIST_PARTS = """
 r AS (SELECT age_band, min(age) AS lo, max(age) AS hi,
-             greatest(1, CAST(ceil((max(age) - min(age)) / 5.0) AS INTEGER)) AS nb FROM cohort GROUP BY 1),
-v AS (SELECT c.age_band, least(CAST(floor((c.age - r.lo) / 5.0) AS INTEGER), r.nb - 1) AS bin
+             greatest(1, CAST(ceil((max(age)::DECIMAL(9, 1) - min(age)::DECIMAL(9, 1)) / 5) AS INTEGER)) AS nb FROM cohort GROUP BY 1),
+v AS (SELECT c.age_band, least(CAST(floor((c.age::DECIMAL(9, 1) - r.lo::DECIMAL(9, 1)) / 5) AS INTEGER), r.nb - 1) AS bin
       FROM cohort c JOIN r ON c.age_band = r.age_band),
 n AS (SELECT age_band, bin, count(*) AS n FROM v GROUP BY ALL),
 g AS (SELECT age_band, lo, unnest(range(0, nb)) AS bin FROM r),

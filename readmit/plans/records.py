@@ -174,8 +174,8 @@ y AS (
   SELECT x.*,
     CASE WHEN x.age_band IS NULL THEN NULL WHEN sev >= 0 AND sev < 4 THEN CAST(floor(sev) AS INTEGER) WHEN sev = 4 THEN 3 END AS severity_bin,
     CASE WHEN x.age_band IS NULL THEN NULL WHEN mort >= 0 AND mort < 4 THEN CAST(floor(mort) AS INTEGER) WHEN mort = 4 THEN 3 END AS mortality_bin,
-    CASE WHEN x.age >= r.lo AND (x.age < r.lo + 5.0 * r.nb OR x.age = r.hi)
-         THEN least(CAST(floor((x.age - r.lo) / 5.0) AS INTEGER), r.nb - 1) END AS age_bin
+    CASE WHEN x.age >= r.lo AND (x.age::DECIMAL(9, 1) < r.lo::DECIMAL(9, 1) + 5 * r.nb OR x.age = r.hi)
+         THEN least(CAST(floor((x.age::DECIMAL(9, 1) - r.lo::DECIMAL(9, 1)) / 5) AS INTEGER), r.nb - 1) END AS age_bin
   FROM x LEFT JOIN r ON r.age_band = x.age_band
 )
 SELECT y.batch_id, y.hadm_id, y.age_band, y.severity_bin, s.rows AS severity_bin_rows,
