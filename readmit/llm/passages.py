@@ -81,22 +81,26 @@ def _windows(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
 def common_passages(x: np.ndarray, y: np.ndarray, size: int) -> list[tuple[int, int, float]]:
     """Parts of x, in which at least 80 % of ``size`` or more shingles occur in y: first, end, share.
 
-    The best part is the one in which common shingles most outweigh four times
-    the others; what lies before and after it is searched in turn.
+    Each is the longest such part, without ends of which at most half occurs in
+    y; what lies before and after it is searched in turn.
     """
     common = np.isin(x, y)
-    gain = np.where(common, 1, -4)
     out, todo = [], [(0, len(x))]
     while todo:
         lo, hi = todo.pop()
-        if common[lo:hi].sum() < 0.8 * size:
+        part = common[lo:hi]
+        if part.sum() < 0.8 * size:
             continue
-        sums = np.concatenate(([0], np.cumsum(gain[lo:hi])))
-        end = int((sums - np.minimum.accumulate(sums)).argmax())
-        start = int(sums[: end + 1].argmin())
+        sums = np.concatenate(([0], np.cumsum(np.where(part, 1, -4))))  # no less at the end than at the start: 80 % in between
+        first = np.searchsorted(-np.minimum.accumulate(sums), -sums)  # the first start for each end
+        end = int((np.arange(len(sums)) - first).argmax())
+        start = int(first[end])
         if end - start < size:
             continue
-        out.append((lo + start, lo + end, float(common[lo + start : lo + end].mean())))
+        half = np.concatenate(([0], np.cumsum(np.where(part[start:end], 1, -1))))
+        cut = int(half[: len(half) - size].argmin())
+        start, end = start + cut, start + cut + size + int(half[cut + size :].argmax())
+        out.append((lo + start, lo + end, float(part[start:end].mean())))
         todo += [(lo, lo + start), (lo + end, hi)]
     return sorted(out)
 

@@ -129,6 +129,18 @@ def test_passages(docs, empty):
     assert passages.find_repeated_passages(empty).count() == 0
 
 
+def test_passages_with_a_replaced_word_are_found():
+    own, other = np.arange(1, 57), np.arange(1000, 1300)  # the shingles of 60 words, and of unrelated text
+    for word in range(60):
+        edited = own.copy()
+        edited[max(0, word - 4) : word + 1] += 5000
+        text = np.concatenate((other[:150], edited, other[150:]))
+        (first, end, share), = passages.common_passages(text, own, 46)
+        assert share >= 0.8 and 150 <= first <= end - 46 <= 160
+    phrase = np.concatenate((own[:35], other[:90], own[:26], own[26:31] + 5000, own[31:]))  # a short exact phrase before the passage
+    assert [(a, b) for a, b, _ in passages.common_passages(phrase, own, 46)] == [(125, 181)]
+
+
 def test_compact_windows_hold_every_run_once():
     values = np.array([0, *rng.sample(range(1, 99), 40), 0], np.uint64)
     least, first, last = passages.compact_windows(values, 6)
