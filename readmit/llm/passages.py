@@ -6,6 +6,11 @@ tree; a text of n shingles has about 2n / t windows that hold runs of t or
 more.  Two passages with equal least hashes lie in windows with equal keys, so
 an equi-join on keys finds passages that share a signature, for several hash
 functions.  The windows' shingles are then compared.
+
+Each signature's documents are first compared with the smallest one.  That may
+only share a phrase with them, or be a looser copy.  Those that it does not
+match are therefore grouped again, by the least hashes of the shingles beside
+the common one, and compared with the smallest other document of each group.
 """
 
 from __future__ import annotations
@@ -17,7 +22,9 @@ from pyspark.sql import DataFrame, functions as F
 from readmit.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from readmit.session import materialize
 
-HASHES = 4  # a passage with 80 % common shingles is missed by all with a chance of 0.2**4
+HASHES = 6  # passages of equal length with 80 % common shingles share 2/3 of their union: all miss with a chance of (1/3)**6
+SIDE_HASHES = 3  # least hashes taken on either side of a window's least shingle
+BESIDE = [f"{side}{k}" for k in range(SIDE_HASHES) for side in ("left", "right")]
 LEAST_WORDS = 50
 BROADCAST_ROWS = 2_000_000
 
@@ -54,7 +61,14 @@ def compact_windows(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _windows(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
-    """Keys of all compact windows: key, doc_id, and the shingles from lo to hi."""
+    """Keys of all compact windows: key, doc_id, the shingles from lo to hi, the least one's place and the least hashes beside it.
+
+    A passage reaches half its least size to the left or right of any of its
+    shingles, so copies agree on one side at least.  A side that the window
+    cuts off is 0.
+    """
+    half = size // 2 + 1
+    edge = np.full(half - 1, -1, np.int64).view(np.uint64)
 
     def found(batches):
         for batch in batches:
@@ -65,17 +79,26 @@ def _windows(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(to) - 1), np.diff(to))
                 place = np.arange(len(hashes)) + owner + 1  # leaves a zero before each text
                 text_at = to[:-1] + np.arange(len(to) - 1) + 1
+                orders, sides = [], []
                 for seed in range(HASHES):
                     values = np.zeros(len(hashes) + len(to), np.uint64)
                     values[place] = mix(hashes + np.uint64(seed + 1)) | np.uint64(1)
+                    orders.append(values)
+                    sides.append(_slide(np.minimum, np.concatenate((edge, values, edge)), half))
+                for seed, values in enumerate(orders):
                     least, lo, hi = compact_windows(values, size)
                     text = np.searchsorted(text_at, least, "right") - 1
                     key = mix(values[least] + np.uint64(seed)).view(np.int64)
+                    beside = []
+                    for k in range(1, SIDE_HASHES + 1):
+                        side = sides[(seed + k) % HASHES]
+                        beside += [np.where(least - lo >= half - 1, side[least], 0), np.where(hi - least >= half - 1, side[least + half - 1], 0)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(key), pa.array(ids[row + text]), pa.array((lo - text_at[text]).astype(np.int32)), pa.array((hi - text_at[text]).astype(np.int32))],
-                        ["key", "doc_id", "lo", "hi"])
+                        [pa.array(key), pa.array(ids[row + text]), *(pa.array((x - text_at[text]).astype(np.int32)) for x in (lo, hi, least)),
+                         *(pa.array((x >> np.uint64(32)).astype(np.uint32).view(np.int32)) for x in beside)],
+                        ["key", "doc_id", "lo", "hi", "at", *BESIDE])
 
-    return docs.mapInArrow(found, "key long, doc_id long, lo int, hi int")
+    return docs.mapInArrow(found, "key long, doc_id long, lo int, hi int, at int, " + ", ".join(f"{c} int" for c in BESIDE))
 
 
 def common_passages(x: np.ndarray, y: np.ndarray, size: int) -> list[tuple[int, int, float]]:
@@ -110,28 +133,31 @@ def _small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
+def _first_holders(windows: DataFrame) -> DataFrame:
+    """Keys that several documents have: the number of windows, and the smallest document with its first one."""
+    return (
+        windows.groupBy("key").agg(F.min(F.struct("doc_id", "lo", "hi")).alias("match"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+        .where("match.doc_id < last")
+        .select("key", "holders", F.col("match.doc_id").alias("match_doc_id"), F.col("match.lo").alias("match_lo"), F.col("match.hi").alias("match_hi")))
+
+
 def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shingle_words: int = 5) -> DataFrame:
     """Passages of ``least_words`` or more words that a document shares with an earlier one.
 
     Returns doc_id, first_word and end_word of the passage (words from 0, the
     end exclusive), match_doc_id (a document with a smaller id that has it)
     and likeness (the share of its shingles found there, 0.8 or more).  Each
-    signature's documents are compared with the smallest one that has it, not
-    with each other, so the result grows with the documents.  Null, empty and
+    signature's documents are compared with the smallest one that has it, and
+    if that fails with the smallest ones of finer groups, so the work grows
+    with the documents, not with their pairs.  Null, empty and
     short texts have no passages; repeats within one document don't count, and
     rows that repeat a doc_id are taken as one document.
     """
     size = least_words - shingle_words + 1
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     windows = _windows(docs, shingle_words, size)
-    place = F.struct("doc_id", "lo", "hi")
-    shared = materialize(
-        windows.groupBy("key").agg(F.min(place).alias("match"), F.max("doc_id").alias("last")).where("match.doc_id < last")
-        .select("key", F.col("match.doc_id").alias("match_doc_id"), F.col("match.lo").alias("match_lo"), F.col("match.hi").alias("match_hi")), "shared-windows")
-    pairs = materialize(
-        windows.join(_small(shared), "key").where("doc_id != match_doc_id").groupBy("doc_id", "match_doc_id")
-        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("match_lo").alias("match_lo"), F.max("match_hi").alias("match_hi")), "window-pairs")
-    ids = materialize(pairs.select("doc_id").union(pairs.select("match_doc_id")).distinct(), "compared-documents")
+    shared = materialize(_first_holders(windows), "shared-windows")
+    holders = materialize(windows.join(_small(shared), "key").where("doc_id != match_doc_id"), "window-holders")
 
     def shingled(batches):
         for batch in batches:
@@ -152,10 +178,30 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     names, types = ["doc_id", "first_word", "end_word", "match_doc_id", "likeness"], [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
+    ids = materialize(holders.select("doc_id").union(shared.select("match_doc_id")).distinct(), "compared-documents")
     texts = materialize(docs.join(_small(ids), "doc_id", "left_semi").mapInArrow(shingled, "doc_id long, shingles binary"), "shingle-sequences")
     part = lambda lo, hi: F.substring("shingles", F.col(lo) * 4 + 1, (F.col(hi) - F.col(lo) + 1) * 4)
-    return (
-        pairs.join(texts, "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
-        .join(texts.withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
-        .select("doc_id", "match_doc_id", "lo", "x", "y")
-        .mapInArrow(compared, "doc_id long, first_word int, end_word int, match_doc_id long, likeness double").distinct())
+
+    def matched(found: DataFrame) -> DataFrame:
+        pairs = materialize(
+            found.groupBy("doc_id", "match_doc_id")
+            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("match_lo").alias("match_lo"), F.max("match_hi").alias("match_hi")), "window-pairs")
+        matches = _small(materialize(pairs.select(F.col("match_doc_id").alias("doc_id")).distinct(), "matches"))
+        return materialize(
+            texts.join(_small(pairs), "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
+            .join(texts.join(matches, "doc_id", "left_semi").withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
+            .select("doc_id", "match_doc_id", "lo", "x", "y")
+            .mapInArrow(compared, "doc_id long, first_word int, end_word int, match_doc_id long, likeness double").distinct(), "passages")
+
+    passages = matched(holders)
+    others = holders.where("holders > 2")
+    settled = materialize(passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("passages")), "settled")
+    within = F.exists("passages", lambda p: (p["first_word"] <= F.col("at")) & (F.col("at") < p["end_word"]))
+    others = others.join(_small(settled), "doc_id", "left").withColumn("open", ~F.coalesce(within, F.lit(False))).drop("passages")
+    open_keys = materialize(others.where("open").select("key").distinct(), "open-keys")
+    beside = F.posexplode(F.array(*BESIDE)).alias("side", "least")
+    finer = (
+        others.join(_small(open_keys), "key", "left_semi").select("key", "doc_id", "lo", "hi", "open", beside).where("least != 0")
+        .withColumn("key", F.xxhash64("key", "side", "least")).drop("side", "least"))
+    again = materialize(_first_holders(finer).join(finer.where("open").select("key").distinct(), "key", "left_semi"), "shared-finer-windows")
+    return passages.union(matched(finer.where("open").join(_small(again), "key").where("doc_id != match_doc_id"))).distinct()

@@ -141,6 +141,16 @@ def test_passages_with_a_replaced_word_are_found():
     assert [(a, b) for a, b, _ in passages.common_passages(phrase, own, 46)] == [(125, 181)]
 
 
+def test_copies_are_found_behind_a_looser_copy(spark):
+    rows = []
+    for i in range(0, 120, 3):  # the first of three has two words changed, and each passage stands in other text
+        words = prose(50).split()
+        loose = [w + "x" if k in (16, 33) else w for k, w in enumerate(words)]
+        rows += [(i + k, " ".join([prose(60), *passage, prose(60)])) for k, passage in enumerate((loose, words, words))]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.match_doc_id) for r in found} == {(i + 2, i + 1) for i in range(0, 120, 3)}
+
+
 def test_compact_windows_hold_every_run_once():
     values = np.array([0, *rng.sample(range(1, 99), 40), 0], np.uint64)
     least, first, last = passages.compact_windows(values, 6)
