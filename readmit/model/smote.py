@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ ROWS_PER_BUCKET = 20_000
 
 
 def _buckets_for(rows: int) -> int:
-    return max(1, min(4096, rows // ROWS_PER_BUCKET + 1))
+    return rows // ROWS_PER_BUCKET + 1
 
 
 def _projection(features: Column, weights: list[float]) -> Column:
@@ -57,12 +58,14 @@ def sorted_positions(df: DataFrame, value: str, key: str, buckets: int) -> DataF
     Bucket edges are approximate quantiles of ``value`` (``buckets - 1``
     numbers reach the driver), so buckets hold similar row counts.
     """
-    edges = df.approxQuantile(value, [i / buckets for i in range(1, buckets)], 0.001) if buckets > 1 else []
+    error = min(0.001, 0.25 / buckets)  # a quarter of a bucket at most
+    edges = df.approxQuantile(value, [i / buckets for i in range(1, buckets)], error) if buckets > 1 else []
     edges = sorted(set(e for e in edges if e is not None and not math.isnan(e)))
-    b = F.lit(0)
-    for i, e in enumerate(edges):
-        b = F.when(F.col(value) > F.lit(e), F.lit(i + 1)).otherwise(b)
-    tagged = df.withColumn("_qb", b)
+    if edges:
+        splits = [-math.inf, *edges, math.inf]
+        tagged = Bucketizer(splits=splits, inputCol=value, outputCol="_qb", handleInvalid="keep").transform(df)
+    else:
+        tagged = df.withColumn("_qb", F.lit(0.0))
     sizes = tagged.groupBy("_qb").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_qb", (F.sum("_size").over(Window.orderBy("_qb")) - F.col("_size")).alias("_off"))
     rn = F.row_number().over(Window.partitionBy("_qb").orderBy(value, key))

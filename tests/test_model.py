@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from readmit.model.forest import fit_forest, score_stays, scoring_pipeline
 from readmit.model.metrics import auc_by_score_table, auc_roc
-from readmit.model.smote import nearest_neighbours, smote_balance
+from readmit.model.smote import ROWS_PER_BUCKET, _buckets_for, nearest_neighbours, smote_balance, sorted_positions
 
 VEC_SCHEMA = "hadm_id long, features array<double>, label double"
 
@@ -54,6 +54,14 @@ def test_nearest_neighbours_exact_with_duplicates(spark):
         assert np.allclose(dists, want[i])
 
 
+def test_sorted_positions_with_thousands_of_buckets(spark):
+    df = spark.range(6000).selectExpr("id", "cast((id * 7919) % 5003 as double) as value")
+    got = {r.id: r._pos for r in sorted_positions(df, "value", "id", 3000).collect()}
+    want = sorted(range(6000), key=lambda i: (i * 7919 % 5003, i))
+    assert got == {i: n for n, i in enumerate(want)}
+    assert 10**9 / _buckets_for(10**9) <= ROWS_PER_BUCKET
+
+
 def test_smote_adds_minority_rows_on_segments(spark):
     rng = random.Random(2)
     neg = [(i, [float(rng.randint(0, 2)), 1.0, 0.0, 2.0, 0.0, 1.0, 2.0, 1.0, 30.0 + i], 0.0) for i in range(20)]
