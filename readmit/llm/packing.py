@@ -61,7 +61,7 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> np.ndarr
     for a in reversed(large):  # match the largest with the largest that fits beside it
         while left[a]:
             at = bisect_left(large, capacity - a + 1) - 1
-            while at >= 0 and not left[large[at]]:
+            while at >= 0 and left[large[at]] < 1 + (large[at] == a):  # a piece is no partner of its own
                 at -= 1
             b = large[at] if at >= 0 else 0
             number = min(left[a], left[b]) if b and b != a else left[a] // 2 if b else left[a]

@@ -183,6 +183,11 @@ def test_packing_fills_sequences_without_gaps(docs, empty):
     assert packing.pack_documents(empty, word_vocabulary()).count() == 0
 
 
+def test_a_single_piece_shares_its_sequence_with_a_shorter_one():
+    assert {tuple(r[3:]) for r in packing.plan_sequences({1000: 1, 900: 1}, 2048).tolist()} == {(0, 0), (0, 1000)}
+    assert packing.plan_sequences({1000: 3, 900: 1}, 2048)[:, 3].max() == 1
+
+
 def test_packing_plan_uses_each_piece_once():
     counts = {n: rng.randint(0, 40) for n in range(1, 101)}
     used = {}
