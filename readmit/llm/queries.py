@@ -1,7 +1,7 @@
 """The operators applied to the tables of a folder.
 
 Each function takes ``(spark, folder)``; the folder holds ``documents``,
-``pages`` and ``labels``.  Vocabulary files are read from the folder that the
+``pages``, ``embeddings`` and ``labels``.  Vocabulary files are read from the folder that the
 environment variable TOKENIZER_DIR names.
 """
 
@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from readmit.llm import bpe, exact_dedup, fingerprints, line_dedup, near_dedup, packing, passages, quality, secret_scan, url_filter
+from readmit.llm import bpe, exact_dedup, fingerprints, line_dedup, near_dedup, near_vectors, packing, passages, quality, secret_scan, url_filter
 
 #: What is known about some sites; a longer rule overrides a shorter one.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
@@ -75,3 +75,8 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return passages.find_repeated_passages(_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label whose cosine is 0.98 or more."""
+    return near_vectors.find_near_vectors(_table(spark, folder, "embeddings"))
