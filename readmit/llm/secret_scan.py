@@ -8,6 +8,8 @@ Shannon entropy, unless they look like identifiers, paths or numbers.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -16,12 +18,14 @@ ASSIGNED_CHARS = 6
 KINDS = {"assign": ASSIGN, "access": r"AKIA[A-Z0-9]{16,}", "hex": r"[0-9a-f]{24,}"}
 
 WINDOW = 20
-#: Runs of key characters, at least a window long, with a digit in them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{%d,}+" % WINDOW
+#: Runs of key characters, at least a window long, with a digit or a lone small letter between capitals in them.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9]|[A-Za-z+/_=-]*?[A-Z][a-z][A-Z])[A-Za-z0-9+/_=-]{%d,}+" % WINDOW
 #: Least entropy in bits of a window by character class; random windows of 20 have about 3.4, 3.9 and 4.1.
 CLASSES = [(r"^[0-9a-fA-F]+$", 3.0), (r"^([0-9a-z]+|[0-9A-Z]+)$", 3.6), (r"", 3.8)]
-#: Harmless strings: numbers, UUIDs, and words or short numbers joined by punctuation.
-ALLOWED = [r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^([A-Z]?[a-z]*|[A-Z]+|[0-9]{1,8})([+/_=-]+([A-Z]?[a-z]*|[A-Z]+|[0-9]{1,8}))*$"]
+#: Harmless strings: numbers and UUIDs.
+ALLOWED = [r"^[0-9+/_=-]+$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"]
+#: The start of a part, between punctuation, that is neither a word nor a short number; strings without one are harmless too.
+ODD_PART = r"(?<![A-Za-z0-9])(?!([A-Z]?[a-z]*+|[A-Z]++|[0-9]{1,8}+)(?![A-Za-z0-9]))[A-Za-z0-9]"
 
 
 def _spans(text: Column, kind: str, pattern: str, wanted) -> Column:
@@ -42,29 +46,29 @@ def _spans(text: Column, kind: str, pattern: str, wanted) -> Column:
 
 
 def greatest_entropy(text: Column, window: int = WINDOW) -> Column:
-    """Greatest Shannon entropy, in bits, of any ``window`` neighbouring ASCII characters.
+    """Greatest Shannon entropy, in bits, of any ``window`` neighbouring characters.
 
-    Moves the window one character at a time: only the counts of the
-    characters that enter and leave change, and with them the sum of n log n.
+    Moves the window one character at a time: only the counts of the characters
+    that leave and enter change, and with them the sum of n log n.
     """
-    codes = F.transform(F.split(text, ""), F.ascii)
-    term = lambda n: F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
+    weight = [n * math.log2(n) if n else 0.0 for n in range(window + 1)]
+    steps = F.array(*(F.lit(more - less) for less, more in zip(weight, weight[1:])))
+    none, count = F.lit(""), lambda held, x: F.length(held) - F.length(F.replace(held, x, F.lit("")))
 
-    def step(s, i):
-        enter, leave = F.get(s["codes"], i), F.when(i >= window, F.get(s["codes"], i - window)).otherwise(F.lit(-1))
-        more, less = F.get(s["counts"], enter), F.get(s["counts"], leave)
-        total = s["total"] + F.when(enter == leave, F.lit(0.0)).otherwise(
-            term(more + 1) - term(more) + F.when(leave >= 0, term(less - 1) - term(less)).otherwise(F.lit(0.0)))
-        counts = F.transform(s["counts"], lambda n, c: n + (c == enter).cast("int") - (c == leave).cast("int"))
-        best = F.when(i >= window - 1, F.greatest(s["best"], F.log2(F.lit(float(window))) - total / window)).otherwise(s["best"])
-        return F.struct(s["codes"].alias("codes"), counts.alias("counts"), total.alias("total"), best.alias("best"))
+    def step(s, x):
+        full = F.length(s["held"]) == window
+        first = F.substring(s["held"], 1, 1)
+        held = F.when(full, F.substring(s["held"], 2, window)).otherwise(s["held"])
+        total = s["total"] + F.get(steps, count(held, x)) - F.when(full, F.get(steps, count(s["held"], first) - 1)).otherwise(F.lit(0.0))
+        least = F.when(F.length(held) == window - 1, F.least(s["least"], total)).otherwise(s["least"])
+        return F.struct(F.concat(held, x).alias("held"), total.alias("total"), least.alias("least"))
 
-    start = F.struct(codes.alias("codes"), F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(0), F.char_length(text) - 1), start, step, lambda s: s["best"])
+    start = F.struct(none.alias("held"), F.lit(0.0).alias("total"), F.lit(weight[-1]).alias("least"))
+    return F.aggregate(F.split(text, ""), start, step, lambda s: F.lit(math.log2(window)) - s["least"] / window)
 
 
 def _looks_random(text: Column) -> Column:
-    allowed = F.lit(False)
+    allowed = ~text.rlike(ODD_PART)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
     least = F.lit(CLASSES[-1][1])
@@ -73,8 +77,8 @@ def _looks_random(text: Column) -> Column:
     return F.when(allowed, F.lit(False)).otherwise(greatest_entropy(text) >= least)
 
 
-def with_secrets(docs: DataFrame) -> DataFrame:
-    """Add the columns known and added: spans of known forms, and of further random-looking strings.
+def _with_secrets(docs: DataFrame) -> DataFrame:
+    """The documents as column doc, their texts, and the spans of known forms and of further random-looking strings.
 
     A span has start and end in code points, the end exclusive, its kind and
     the kind's rank.  Null and empty texts have none.  Added spans never touch
@@ -83,7 +87,8 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     long_enough = lambda m: F.char_length(F.regexp_extract(m, ASSIGN, 1)) >= ASSIGNED_CHARS
     known = [_spans(text, kind, pattern, long_enough if kind == "assign" else lambda m: F.lit(True)) for kind, pattern in KINDS.items()]
-    found = docs.withColumns({"known": F.array_sort(F.concat(*known)), "added": _spans(text, "entropy", CANDIDATE, _looks_random)})
+    found = docs.select(
+        F.struct(*docs.columns).alias("doc"), "text", F.array_sort(F.concat(*known)).alias("known"), _spans(text, "entropy", CANDIDATE, _looks_random).alias("added"))
     apart = lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
     return found.withColumn("added", F.filter("added", apart))
 
@@ -95,19 +100,24 @@ def _listed(spans: Column) -> Column:
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_assign, n_access, n_hex, base_sha256 (digest of the known spans) and spans."""
     number = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
-    return with_secrets(docs.select("doc_id", "text")).select(
-        "doc_id", *(number(kind).alias(f"n_{kind}") for kind in KINDS), F.sha2(_listed(F.col("known")), 256).alias("base_sha256"),
+    return _with_secrets(docs.select("doc_id", "text")).select(
+        "doc.doc_id", *(number(kind).alias(f"n_{kind}") for kind in KINDS), F.sha2(_listed(F.col("known")), 256).alias("base_sha256"),
         _listed(F.array_sort(F.concat("known", "added"))).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """Replace every secret in the texts by ``mark``; all rows and columns stay."""
-    found = with_secrets(docs.select("*"))
+    """Replace every secret in the texts by ``mark``; all rows and columns stay, n_chars, where there is one, is the new length."""
+    text = F.col("text")
 
     def step(state, s):
-        before = F.substring(F.col("text"), state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        before = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
         return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
 
     spans = F.array_sort(F.concat("known", "added"))
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.char_length("text"))))
-    return found.withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text"))).select(docs.columns)
+    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    changed = _with_secrets(docs).withColumn("clean", F.when(F.size(spans) > 0, clean))
+    new = {"text": F.coalesce("clean", text)}
+    if "n_chars" in docs.columns:
+        size = F.char_length("clean").cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("clean").isNotNull(), size).otherwise(F.col("doc.n_chars"))
+    return changed.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))

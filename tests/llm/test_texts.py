@@ -223,6 +223,27 @@ def test_secrets(spark, empty):
     assert secret_scan.scan_secrets(empty).count() == 0
 
 
+def test_entropy_of_windows(spark):
+    def plain(text, window=20):
+        counts = [[text[i : i + window].count(c) for c in set(text[i : i + window])] for i in range(len(text) - window + 1)]
+        return max((-sum(n / window * np.log2(n / window) for n in c) for c in counts), default=0.0)
+
+    texts = ["".join(rng.choices("abcAB1+", k=k)) for k in (19, 20, 21, 90)] + ["a" * 50, "ab" * 30 + "".join(map(chr, range(65, 90)))]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = dict(rows.select("text", secret_scan.greatest_entropy(rows.text)).collect())
+    assert all(abs(got[t] - plain(t)) < 1e-9 for t in texts)
+
+
+def test_secrets_in_very_long_strings(spark):
+    # Made-up strings: joined syllables, an encoded image, and a key of letters alone.
+    letters, name = "qXvTbRzKwPmYdGhLsNcJ", "HttpServerConnectionFactoryBuilder"
+    image = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=300_000))
+    rows = [(1, "ab-" * 300_000 + "1", "k", "a", 4, [1]), (2, f"see {image} end", "k", "a", 4, [1]), (3, f"{letters} {name}", "k", "a", 4, [1])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, known string, added string, n_chars int, doc array<int>")
+    got = {r.doc_id: r for r in secret_scan.redact_secrets(docs).collect()}
+    assert got[1] == rows[0] and got[2] == (2, "see [SECRET] end", "k", "a", 16, [1]) and got[3].text == f"[SECRET] {name}"
+
+
 def test_url_rules_and_templates(spark):
     urls = {1: "https://a.example.org/en/12?q", 2: "http://example.org/en/2", 3: "x.com/de/", 4: None, 5: "HTTP://Shop.COM/de/7#x", 6: "s://shop.com", 7: "s://notexample.org/es/"}
     pages = spark.createDataFrame(list(urls.items()), "page_id long, url string")
