@@ -28,19 +28,19 @@ def with_next_stay(admissions: DataFrame) -> DataFrame:
     ``next_*`` are null for a patient's last stay.  ``num_admissions`` is the
     patient's number of stays.  All input columns are kept.
     """
-    stays = admissions.withColumn("_month", F.year("admittime") * 12 + F.month("admittime"))
-    in_month = Window.partitionBy("subject_id", "_month").orderBy("admittime", "hadm_id")
-    paired = stays.withColumn("_next", F.lead(F.struct("admittime", "hadm_id")).over(in_month))
-    months = Window.partitionBy("subject_id")
-    firsts = stays.groupBy("subject_id", "_month").agg(
+    # Keys without nulls, the same in the window and in the join, so that the stays are shuffled once.
+    keys = ["_subject", "_unknown", "_month"]
+    stays = admissions.withColumns({
+        "_subject": F.coalesce("subject_id", F.lit(0)), "_unknown": F.isnull("subject_id"),
+        "_month": F.coalesce(F.year("admittime") * 12 + F.month("admittime"), F.lit(0)),
+    })
+    paired = stays.withColumn("_next", F.lead(F.struct("admittime", "hadm_id")).over(Window.partitionBy(*keys).orderBy("admittime", "hadm_id")))
+    months = Window.partitionBy("_subject", "_unknown")
+    firsts = stays.groupBy(*keys).agg(
         F.min(F.struct("admittime", "hadm_id")).alias("_first"), F.count(F.lit(1)).alias("_rows")
-    ).select(
-        F.col("subject_id").alias("_subject"), F.col("_month").alias("_of_month"),
-        F.lead("_first").over(months.orderBy("_month")).alias("_later"), F.sum("_rows").over(months).alias("num_admissions"),
-    )
-    same = F.col("subject_id").eqNullSafe(F.col("_subject")) & F.col("_month").eqNullSafe(F.col("_of_month"))
+    ).select(*keys, F.lead("_first").over(months.orderBy("_month")).alias("_later"), F.sum("_rows").over(months).alias("num_admissions"))
     following = F.coalesce("_next", "_later")
-    return paired.join(firsts, same, "left").select(
+    return paired.join(firsts, keys, "left").select(
         *admissions.columns,
         following["hadm_id"].alias("next_hadm_id"),
         following["admittime"].alias("next_admittime"),

@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from readmit.operators.patients import attach_demographics
 from readmit.session import dataset_tag, work_path
 from readmit.sources import versioned
+from readmit.sources.exports import scan_export
 from readmit.sources.tables import SCHEMAS, TABLE_KEYS, read_table
 
 HOSPITAL_TABLES = ["admissions", "patients", "drg_codes"]
@@ -55,6 +57,39 @@ def load_hospital_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def load_exports(spark: SparkSession, folder: str, base: str) -> dict[str, DataFrame]:
+    """Load the pipe-delimited exports ``<folder>/<table>`` and store them below ``base``.
+
+    Each table is written once, with all columns, its readable rows apart from
+    the lines set aside.  Returns the readable rows by table name; the others
+    stand in :func:`unreadable_lines`.
+    """
+    version, loaded = versioned.new_version(), {}
+    for name in HOSPITAL_TABLES:
+        rows = scan_export(spark, f"{folder}/{name}", name).withColumn("quarantined", F.col("unreadable").isNotNull())
+        counts = Observation(f"export_{name}")
+        rows = rows.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if("quarantined").alias("unreadable"))
+        rows.write.mode("errorifexists").partitionBy("quarantined").parquet(f"{base}/{name}/{version}")
+        bad = int(counts.get["unreadable"])
+        versioned.commit(spark, f"{base}/{name}", version, int(counts.get["read"]) - bad, note=f"unreadable={bad}")
+        loaded[name] = clean_table(spark, base, name, version)
+    return loaded
+
+
+def unreadable_lines(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The lines of the last loaded export of a table that did not fit its columns."""
+    version = versioned.latest_version(spark, f"{base}/{name}")
+    table = spark.read.schema("unreadable string, quarantined string").parquet(f"{base}/{name}/{version}")
+    return table.where("quarantined = 'true'").select("unreadable")
+
+
+def stays_with_patients(admissions: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each stay's main columns with its patient's gender and birth date, null where there is no patient row."""
+    return attach_demographics(admissions, patients).select(
+        "hadm_id", "subject_id", "admittime", "dischtime", "deathtime", "admission_type", "insurance", "language", "marital_status",
+        "ethnicity", "diagnosis", "hospital_expire_flag", "has_chartevents_data", "gender", "dob")
+
+
 def _loaded(spark: SparkSession, base: str, name: str, version: str, quarantined: str) -> DataFrame:
     # Read by partition value, since a side without rows has no folder.
     schema = T.StructType([*SCHEMAS[name].fields, T.StructField("quarantined", T.StringType())])

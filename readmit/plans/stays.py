@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from readmit.operators import episodes, rates
 from readmit.operators.comorbidity import comorbidity_means as _means
 from readmit.operators.comorbidity import comorbidity_means_zero_filled as _means_zero
+from readmit.operators.history import stay_history
 from readmit.operators.patients import age_formulas as _age_formulas
 from readmit.operators.patients import keep_living, living_patients
 from readmit.operators.patients import patients_for_batches as _patients_for_batches
@@ -130,6 +131,24 @@ FROM gapped WHERE next_hadm_id IS NOT NULL
 """
 
 
+def stay_history_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Length of every stay and the patient's hospital use in the year before it."""
+    (admissions,) = _tables(spark, source_dir, "admissions")
+    return stay_history(admissions)
+
+
+STAY_HISTORY_FEATURES_SQL = """
+WITH s AS (SELECT *, CAST(admittime AS DATE) AS a, CAST(dischtime AS DATE) AS d,
+                  lag(CAST(dischtime AS DATE)) OVER (PARTITION BY subject_id ORDER BY admittime, hadm_id) AS previous FROM admissions),
+e AS (SELECT s.row_id, count(*) AS stays, count(*) FILTER (WHERE p.admission_type = 'EMERGENCY') AS emergencies
+      FROM s JOIN s p ON p.subject_id = s.subject_id AND (p.admittime, p.hadm_id) < (s.admittime, s.hadm_id) AND s.a - p.d BETWEEN 0 AND 365
+      GROUP BY s.row_id)
+SELECT hadm_id, subject_id, CAST(d - a AS INTEGER) AS length_of_stay, coalesce(e.stays, 0) AS prior_stays_365,
+       coalesce(e.emergencies, 0) AS prior_emergencies_365, CASE WHEN a - previous BETWEEN 1 AND 30 THEN 1 ELSE 0 END AS is_return
+FROM s LEFT JOIN e USING (row_id)
+"""
+
+
 def readmission_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every eligible stay with its gap to the next stay (0 for a last stay)."""
     (admissions,) = _tables(spark, source_dir, "admissions")

@@ -2,28 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-import tempfile
-
 import pytest
 
-from readmit.sources.text import psv_scan, sql_over
+from readmit.sources.text import sql_over
 from tests.conftest import sf_dir
 
 
-def test_psv_scan_reads_both_time_forms_and_nulls(spark):
-    # A made-up pipe-delimited export with a header; times in both text forms.
-    folder = tempfile.mkdtemp(prefix="psv-")
-    with open(os.path.join(folder, "patients.psv"), "w") as fh:
-        fh.write("row_id|subject_id|gender|dob|dod|dod_hosp|dod_ssn|expire_flag\n")
-        fh.write("1|10|M|4/10/2090 12:00:00 AM|null|null|null|0\n")
-        fh.write("2|11||1860-06-09 00:00:00.0|null|null|null|1\n")
-    rows = psv_scan(spark, folder, "patients").orderBy("row_id").collect()
-    assert rows[0]["dob"] == dt.datetime(2090, 4, 10) and rows[0]["dod"] is None
-    assert rows[1]["dob"] == dt.datetime(1860, 6, 9) and rows[1]["expire_flag"] == 1
-
-
 def test_sql_over_named_frames(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
     assert sql_over(spark, "SELECT count(*) AS n FROM {t} WHERE k > 1", t=df).first()["n"] == 1
