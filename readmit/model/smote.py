@@ -7,13 +7,9 @@ minority rows (Euclidean distance over the unscaled features), and emit
 categorical codes are then rounded half to even, so a synthetic row always
 carries a valid code.
 
-Distributed neighbour search (see :func:`nearest_neighbours`).  The
-neighbours are exact.  Identical rows are collapsed first; a cheap upper
-bound on each vector's k-th neighbour distance comes from sorted orders
-along random projections; then every vector within that bound is found
-with a bucketed band join on the distance to a pivot, which the triangle
-inequality makes complete.  No all-pairs join is formed: each vector meets
-only the vectors in its distance band.
+The neighbours are exact.  Identical rows are collapsed first, and each vector
+is compared only with the cells of vectors that come close enough (see
+:mod:`readmit.model.neighbours`).
 
 All random choices are keyed draws, so the output does not depend on
 partitioning.
@@ -22,19 +18,17 @@ partitioning.
 from __future__ import annotations
 
 import math
-import random
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readmit.functions.keyed_random import keyed_uniform
 from readmit.model.features import is_complete
+from readmit.model.neighbours import near_vectors
 from readmit.session import materialize
 
 K_NEIGHBOURS = 5
-PROJECTIONS = 2
-WINDOW = 8
 ROUNDED_FEATURES = 6  # the categorical codes lead the vector
 N_FEATURES = 9
 ROWS_PER_BUCKET = 20_000
@@ -44,14 +38,6 @@ def _buckets_for(rows: int) -> int:
     return rows // ROWS_PER_BUCKET + 1
 
 
-def _projection(features: Column, weights: list[float]) -> Column:
-    expr = None
-    for j, w in enumerate(weights):
-        term = features[j] * F.lit(w)
-        expr = term if expr is None else expr + term
-    return expr
-
-
 def sorted_positions(df: DataFrame, value: str, key: str, buckets: int) -> DataFrame:
     """Add ``_pos``: the 0-based rank of each row by ``(value, key)``, computed bucket-wise.
 
@@ -77,132 +63,24 @@ def sorted_positions(df: DataFrame, value: str, key: str, buckets: int) -> DataF
     )
 
 
-def _sq_dist(a: Column, b: Column, n: int = N_FEATURES) -> Column:
-    """Squared Euclidean distance of two feature arrays, written out element by element so it compiles to plain code."""
-    total = None
-    for i in range(n):
-        term = (a[i] - b[i]) * (a[i] - b[i])
-        total = term if total is None else total + term
-    return total
-
-
-def _window_candidates(vectors: DataFrame, projections: int, window: int, seed: int, rows: int,
-                       n_features: int) -> DataFrame:
-    """Candidate pairs ``(_x, _y)`` of distinct vectors that sit close in sorted orders along random projections."""
-    rng = random.Random(seed)
-    buckets = _buckets_for(rows)
-    candidates = None
-    for p in range(projections):
-        weights = [rng.gauss(0.0, 1.0) for _ in range(n_features)]
-        proj = _projection(F.col("features"), weights)
-        ranked = sorted_positions(vectors.select("vkey", "features", proj.alias("_proj")), "_proj", "vkey", buckets)
-        probes = ranked.select(
-            F.col("vkey").alias("_x"),
-            F.explode(F.array(*[F.col("_pos") + F.lit(d) for d in range(-window, window + 1) if d != 0])).alias("_pos"),
-        )
-        pairs = probes.join(ranked.select(F.col("vkey").alias("_y"), "_pos"), "_pos").select("_x", "_y")
-        candidates = pairs if candidates is None else candidates.unionByName(pairs)
-    return candidates
-
-
-def nearest_neighbours(
-    minority: DataFrame,
-    k: int = K_NEIGHBOURS,
-    projections: int = PROJECTIONS,
-    window: int = WINDOW,
-    seed: int = 1,
-    key: str = "hadm_id",
-    n_features: int = N_FEATURES,
-) -> DataFrame:
+def nearest_neighbours(minority: DataFrame, k: int = K_NEIGHBOURS, key: str = "hadm_id", n_features: int = N_FEATURES) -> DataFrame:
     """Exact ``k`` nearest other rows of every distinct minority vector.
 
     Returns ``(vkey, j, nb_features)`` with ``j = 0..k-1``: slot ``j`` of the
     ``k`` nearest rows, nearest first (a vector's own duplicates come first,
     at distance 0; ties beyond that are broken by key).  ``vkey`` is the
     smallest key holding the vector.
-
-    1. Identical rows are collapsed into distinct vectors with a multiplicity,
-       so a vector repeated on a third of the rows is one row here.
-    2. An upper bound ``r`` on each vector's k-th neighbour distance comes
-       from a few sorted orders along random projections (bounded
-       candidates per vector).
-    3. Every vector within ``r`` is then found exactly: vectors are bucketed
-       by their distance ``t`` to a pivot, each vector probes the buckets
-       covering ``[t - r, t + r]`` (by the triangle inequality no vector
-       outside can be within ``r``), and exact distances keep the pairs
-       within ``r``.  The work per vector follows the number of vectors in
-       its band, which shrinks as the data gets denser.
     """
     vectors = minority.groupBy("features").agg(F.count(F.lit(1)).alias("mult"), F.min(key).alias("vkey"))
-    vectors = materialize(vectors, "minority-vectors")
-    # One pass over the distinct vectors: their number and the range of every feature.
-    stats = vectors.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(F.col("features")[i]).alias(f"lo{i}") for i in range(n_features)],
-        *[F.max(F.col("features")[i]).alias(f"hi{i}") for i in range(n_features)],
-    ).first()
-    n_vec = int(stats["n"])
-    mult = vectors.select("vkey", "mult")
-
-    # Upper bound on the k-th neighbour distance from windowed candidates.
-    cand = _window_candidates(vectors, projections, window, seed, n_vec, n_features).distinct()
-    feats = vectors.select("vkey", "features")
-    cand = (
-        cand.join(feats.withColumnRenamed("vkey", "_x").withColumnRenamed("features", "_xf"), "_x")
-        .join(feats.withColumnRenamed("vkey", "_y").withColumnRenamed("features", "_yf"), "_y")
-        .join(mult.withColumnRenamed("vkey", "_y").withColumnRenamed("mult", "_ym"), "_y")
-        .select("_x", "_y", "_ym", _sq_dist(F.col("_xf"), F.col("_yf")).alias("_d"))
-    )
-    own = vectors.select(F.col("vkey").alias("_x"), F.col("vkey").alias("_y"),
-                         (F.col("mult") - F.lit(1)).alias("_ym"), F.lit(0.0).alias("_d"))
-    both = cand.unionByName(own)
-    order = Window.partitionBy("_x").orderBy("_d", "_y")
-    bound = (
-        both.withColumn("_cum", F.sum("_ym").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-        .filter(F.col("_cum") >= F.lit(k))
-        .groupBy("_x").agg(F.min("_d").alias("_r2"))
-    )
-    # Vectors whose windows never reached k rows search the whole space.
-    lo = [stats[f"lo{i}"] for i in range(n_features)]
-    diameter2 = sum((stats[f"hi{i}"] - stats[f"lo{i}"]) ** 2 for i in range(n_features))
-    radius = materialize(vectors.select("vkey").join(bound.withColumnRenamed("_x", "vkey"), "vkey", "left").select(
-        "vkey", F.sqrt(F.coalesce(F.col("_r2"), F.lit(float(diameter2)))).alias("_r")
-    ), "neighbour-radius")
-
-    # Exact search inside the radius: bucketed band join on the distance to a pivot.
-    pivot = F.array(*[F.lit(float(v)) for v in lo])
-    with_t = vectors.withColumn("_t", F.sqrt(_sq_dist(F.col("features"), pivot)))
-    typical = radius.agg(F.percentile_approx("_r", 0.5).alias("m")).first()["m"] or 1.0
-    width = max(float(typical), 1e-6)
-    probes = with_t.join(radius, "vkey").select(
-        F.col("vkey").alias("_x"), F.col("features").alias("_xf"), F.col("_t").alias("_xt"), "_r",
-        F.explode(F.sequence(
-            F.floor((F.col("_t") - F.col("_r")) / F.lit(width)).cast("long"),
-            F.floor((F.col("_t") + F.col("_r")) / F.lit(width)).cast("long"),
-        )).alias("_b"),
-    )
-    targets = with_t.select(
-        F.col("vkey").alias("_y"), F.col("features").alias("_yf"), F.col("_t").alias("_yt"),
-        F.col("mult").alias("_ym"), F.floor(F.col("_t") / F.lit(width)).cast("long").alias("_b"),
-    )
-    near = (
-        probes.join(targets, "_b")
-        .filter((F.col("_x") != F.col("_y")) & (F.abs(F.col("_xt") - F.col("_yt")) <= F.col("_r")))
-        .withColumn("_d", _sq_dist(F.col("_xf"), F.col("_yf")))
-        .filter(F.col("_d") <= F.col("_r") * F.col("_r") + F.lit(1e-9))
-        .select("_x", "_y", "_ym", "_d", "_yf")
-    )
-    own_rows = vectors.select(F.col("vkey").alias("_x"), F.col("vkey").alias("_y"), (F.col("mult") - F.lit(1)).alias("_ym"),
-                              F.lit(0.0).alias("_d"), F.col("features").alias("_yf"))
-    ranked = near.unionByName(own_rows).filter(F.col("_ym") > 0).withColumn(
-        "_hi", F.sum("_ym").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("_lo", F.col("_hi") - F.col("_ym"))
+    near = near_vectors(materialize(vectors, "minority-vectors"), n_features, k).filter(F.col("copies") > 0)
+    order = Window.partitionBy("x").orderBy("distance", "y").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = near.withColumn("_hi", F.sum("copies").over(order)).withColumn("_lo", F.col("_hi") - F.col("copies"))
     # Spread each neighbour vector over the row slots it fills among the first k.
     slots = ranked.filter(F.col("_lo") < F.lit(k)).select(
-        F.col("_x").alias("vkey"), "_yf",
+        F.col("x").alias("vkey"), F.col("features").alias("nb_features"),
         F.explode(F.sequence(F.col("_lo"), F.least(F.col("_hi"), F.lit(k)) - F.lit(1))).alias("j"),
     )
-    return slots.select("vkey", F.col("j").cast("int"), F.col("_yf").alias("nb_features"))
+    return slots.select("vkey", F.col("j").cast("int"), "nb_features")
 
 
 def smote_balance(
@@ -210,8 +88,7 @@ def smote_balance(
     k: int = K_NEIGHBOURS,
     seed: int = 42,
     key: str = "hadm_id",
-    projections: int = PROJECTIONS,
-    window: int = WINDOW,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Input ``key, features (array<double>), label``; output adds ``is_synthetic``.
 
@@ -242,7 +119,7 @@ def smote_balance(
     if k_eff <= 0:
         synth = parents.select(F.col("_xf").alias("features"))
     else:
-        nbs = nearest_neighbours(minority, k_eff, projections, window, seed, key)
+        nbs = nearest_neighbours(minority, k_eff, key, n_features)
         parents = parents.withColumn(
             "j", F.floor(keyed_uniform(f"{seed}-j", F.col("_i")) * F.lit(float(k_eff))).cast("int")
         )
