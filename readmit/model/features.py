@@ -8,6 +8,8 @@ codebook; the same codebook is saved with the model and used when scoring.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -41,8 +43,8 @@ def feature_vectors(table: DataFrame) -> DataFrame:
     return encoded.select("hadm_id", feature_array(encoded).alias("features"), "label")
 
 
-def vector_metadata(categorical: bool = True) -> dict:
-    """ML attribute metadata of the feature vector; categorical codes marked nominal."""
+def vector_metadata(categorical: bool = True, extra: Sequence[str] = ()) -> dict:
+    """ML attribute metadata of the feature vector; categorical codes marked nominal, ``extra`` numbers at the end."""
     arity = codebook_arity()
     attrs: dict[str, list] = {"numeric": []}
     if categorical:
@@ -51,16 +53,16 @@ def vector_metadata(categorical: bool = True) -> dict:
             for i, c in enumerate(CATEGORICAL_FEATURES)
         ]
         offset = len(CATEGORICAL_FEATURES)
-        attrs["numeric"] = [{"idx": offset + j, "name": c} for j, c in enumerate(NUMERIC_FEATURES)]
+        attrs["numeric"] = [{"idx": offset + j, "name": c} for j, c in enumerate([*NUMERIC_FEATURES, *extra])]
     else:
-        attrs["numeric"] = [{"idx": i, "name": c} for i, c in enumerate(FEATURE_ORDER)]
-    return {"ml_attr": {"attrs": attrs, "num_attrs": len(FEATURE_ORDER)}}
+        attrs["numeric"] = [{"idx": i, "name": c} for i, c in enumerate([*FEATURE_ORDER, *extra])]
+    return {"ml_attr": {"attrs": attrs, "num_attrs": len(FEATURE_ORDER) + len(extra)}}
 
 
 def to_vector(df: DataFrame, array_col: str = "features", out_col: str = "features_vec",
-              categorical: bool = True) -> DataFrame:
+              categorical: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Dense ML vector from the feature array, carrying nominal metadata for the forest."""
-    vec = array_to_vector(F.col(array_col)).alias(out_col, metadata=vector_metadata(categorical))
+    vec = array_to_vector(F.col(array_col)).alias(out_col, metadata=vector_metadata(categorical, extra))
     return df.select("*", vec)
 
 

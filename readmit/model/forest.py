@@ -14,13 +14,15 @@ trees, which is fine for forests of tens of trees.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readmit.model.features import assembler_stage, encoder_stage, to_vector
+from readmit.model.features import assembler_stage, encoder_stage, is_complete, to_vector
 
 VEC = "features_vec"
 
@@ -33,15 +35,16 @@ def fit_forest(
     categorical: bool = True,
     max_bins: int = 32,
     impurity: str = "gini",
+    extra: Sequence[str] = (),
 ) -> RandomForestClassificationModel:
-    """Fit a forest on ``features`` (array of 9 doubles) and ``label``.
+    """Fit a forest on ``features`` (array of 9 doubles, then those named in ``extra``) and ``label``.
 
     With ``categorical`` the six codes are nominal features (arity from the
     codebook); otherwise every feature is treated as continuous.
     """
     # Declaring the label binary spares the classifier a pass to count classes.
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    data = to_vector(rows.select("features", label), "features", VEC, categorical)
+    data = to_vector(rows.select("features", label), "features", VEC, categorical, extra)
     rf = RandomForestClassifier(
         featuresCol=VEC, labelCol="label", numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
         impurity=impurity, seed=seed,
@@ -132,3 +135,10 @@ def score_stays(model: PipelineModel, stays: DataFrame, keep: list[str] | None =
         scored = forest_probability(model, scored)
         cols.append(F.when(F.col("_complete"), F.col("probability_1")).alias("probability"))
     return scored.select(*cols)
+
+
+def score_features(model: PipelineModel | RandomForestClassificationModel, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and ``vote_share`` of rows that carry encoded ``features``; incomplete rows get null."""
+    numbers = F.transform("features", lambda x: F.coalesce(x, F.lit(float("nan"))))
+    ready = rows.select(*keep, is_complete(F.col("features")).alias("_complete"), array_to_vector(numbers).alias(VEC))
+    return vote_share(model, ready).select(*keep, F.when(F.col("_complete"), F.col("vote_share")).alias("vote_share"))

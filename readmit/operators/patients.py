@@ -16,11 +16,17 @@ from readmit.functions.ages import age_at_admission
 from readmit.session import materialize
 
 
-def one_row_per_patient(patients: DataFrame, columns: list[str]) -> DataFrame:
-    """``subject_id`` plus ``columns`` from the patient row with the smallest ``row_id``."""
+def one_row_per_patient(patients: DataFrame, columns: list[str], stored: bool = True) -> DataFrame:
+    """``subject_id`` plus ``columns`` from the patient row with the smallest ``row_id``; ``stored`` writes the result once."""
     picked = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("row_id")).alias("_p")
     people = patients.filter(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(picked)
-    return materialize(people.select("subject_id", *[F.col(f"_p.{c}").alias(c) for c in columns]), "patients")
+    people = people.select("subject_id", *[F.col(f"_p.{c}").alias(c) for c in columns])
+    return materialize(people, "patients") if stored else people
+
+
+def patients_of(stays: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows of the patients whom a few stays belong to."""
+    return patients.join(stays.select("subject_id").distinct(), "subject_id", "left_semi")
 
 
 def living_patients(patients: DataFrame) -> DataFrame:
@@ -33,9 +39,13 @@ def keep_living(stays: DataFrame, patients: DataFrame) -> DataFrame:
     return stays.join(living_patients(patients).select("subject_id"), "subject_id", "left_semi")
 
 
-def attach_demographics(stays: DataFrame, patients: DataFrame, how: str = "left") -> DataFrame:
-    """Add ``gender`` and ``dob``; a left join keeps stays without a patient row."""
-    return stays.join(one_row_per_patient(patients, ["gender", "dob"]), "subject_id", how)
+def attach_demographics(stays: DataFrame, patients: DataFrame, how: str = "left", few: bool = False) -> DataFrame:
+    """Add ``gender`` and ``dob``; a left join keeps stays without a patient row.
+
+    For ``few`` stays only their own patients are read on, and nothing is written.
+    """
+    people = one_row_per_patient(patients_of(stays, patients) if few else patients, ["gender", "dob"], stored=not few)
+    return stays.join(people, "subject_id", how)
 
 
 def stay_demographics(admissions: DataFrame, patients: DataFrame) -> DataFrame:

@@ -222,8 +222,8 @@ def _batch_stays(spark: SparkSession, source_dir: str, batches: DataFrame | None
     return known, stays
 
 
-def _features_for(spark: SparkSession, source_dir: str, admissions: DataFrame) -> DataFrame:
-    return stay_features(admissions, read_table(spark, source_dir, "patients"), read_table(spark, source_dir, "drg_codes"))
+def _features_for(spark: SparkSession, source_dir: str, admissions: DataFrame, few: bool = False) -> DataFrame:
+    return stay_features(admissions, read_table(spark, source_dir, "patients"), read_table(spark, source_dir, "drg_codes"), few)
 
 
 def score_batches(spark: SparkSession, source_dir: str, batches: DataFrame,
@@ -237,7 +237,7 @@ def score_batches(spark: SparkSession, source_dir: str, batches: DataFrame,
     if model is None:
         model, _ = load_model(spark, source_dir)
     known, stays = _batch_stays(spark, source_dir, batches)
-    scores = score_stays(model, _features_for(spark, source_dir, stays))
+    scores = score_stays(model, _features_for(spark, source_dir, stays, few=True))
     return known.join(scores, "hadm_id", "left").select(
         "batch_id", "hadm_id", F.col("vote_share").alias("readmission_risk")
     )
@@ -271,7 +271,7 @@ def score_probability(spark: SparkSession, source_dir: str) -> DataFrame:
 def scoring_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The nine-feature vector of every known stay in the batches, computed as in training."""
     known, stays = _batch_stays(spark, source_dir)
-    encoded = encode_categories(_features_for(spark, source_dir, stays))
+    encoded = encode_categories(_features_for(spark, source_dir, stays, few=True))
     feats = encoded.select("hadm_id", feature_array(encoded).alias("features"))
     return known.join(feats, "hadm_id", "left").select(
         "batch_id", "hadm_id", "features", F.forall("features", lambda x: x.isNotNull()).alias("complete")

@@ -59,12 +59,12 @@ SELECT CAST(count(*) AS BIGINT) AS stays, CAST(count(*) FILTER (WHERE label = 1.
 FROM training
 """
 
-_BAND_SQL = """CASE WHEN age >= 1 AND age < 25 THEN '1-24' WHEN age >= 25 AND age < 50 THEN '25-49'
+COHORT_BAND_SQL = """CASE WHEN age >= 1 AND age < 25 THEN '1-24' WHEN age >= 25 AND age < 50 THEN '25-49'
   WHEN age >= 50 THEN '50+' END"""
 _COHORT_CTE = f"""{TRAINING_TABLE_CTE},
 cohort AS (
-  SELECT hadm_id, {_BAND_SQL} AS age_band, age, avg_severity, avg_mortality FROM training
-  WHERE ({_BAND_SQL}) IS NOT NULL
+  SELECT hadm_id, {COHORT_BAND_SQL} AS age_band, age, avg_severity, avg_mortality FROM training
+  WHERE ({COHORT_BAND_SQL}) IS NOT NULL
 )"""
 
 
@@ -78,10 +78,10 @@ def readmission_rates_by_age_band(spark: SparkSession, source_dir: str) -> DataF
 
 READMISSION_RATES_BY_AGE_BAND_SQL = f"""
 WITH {TRAINING_TABLE_CTE}
-SELECT {_BAND_SQL} AS age_band, CAST(count(*) AS BIGINT) AS stays,
+SELECT {COHORT_BAND_SQL} AS age_band, CAST(count(*) AS BIGINT) AS stays,
        CAST(count(*) FILTER (WHERE label = 1.0) AS BIGINT) AS readmitted,
        CAST(count(*) FILTER (WHERE label = 1.0) AS DOUBLE) / count(*) AS readmission_rate
-FROM training WHERE ({_BAND_SQL}) IS NOT NULL GROUP BY 1
+FROM training WHERE ({COHORT_BAND_SQL}) IS NOT NULL GROUP BY 1
 """
 
 

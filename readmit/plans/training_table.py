@@ -54,11 +54,15 @@ def build_training_table(
     patients: DataFrame,
     drg_codes: DataFrame,
     horizon: int = 30,
+    survivors_only: bool = True,
 ) -> DataFrame:
-    """One row per eligible adult stay of a living patient, with features and label."""
+    """One row per eligible adult stay of a living patient, with features and label.
+
+    With ``survivors_only`` off, stays of patients who later died are kept.
+    """
     stays = eligible(with_gap(admissions)).filter(is_adult(F.col("admission_type")))
-    living = one_row_per_patient(living_patients(patients), ["gender", "dob"])
-    stays = attach_comorbidity(stays.join(living, "subject_id", "inner"), drg_codes)
+    people = one_row_per_patient(living_patients(patients) if survivors_only else patients, ["gender", "dob"])
+    stays = attach_comorbidity(stays.join(people, "subject_id", "inner"), drg_codes)
     return stays.select(
         *_feature_columns(),
         F.col("days_to_readmission").cast("int").alias("days_to_readmission"),
@@ -66,13 +70,13 @@ def build_training_table(
     )
 
 
-def stay_features(admissions: DataFrame, patients: DataFrame, drg_codes: DataFrame) -> DataFrame:
-    """The modelling features of any stay, without cohort filters or label.
+def stay_features(admissions: DataFrame, patients: DataFrame, drg_codes: DataFrame, few: bool = False) -> DataFrame:
+    """The modelling features of any stay, without cohort filters or label; ``few`` is for the stays of a batch.
 
     Patients are left-joined, so a stay without a patient row (or with a
     null birth date) is kept with a null age and gender.
     """
     cols = ["hadm_id", "subject_id", "admittime", "admission_type", "insurance",
             "ethnicity", "language", "marital_status"]
-    stays = attach_demographics(admissions.select(*cols), patients, "left")
+    stays = attach_demographics(admissions.select(*cols), patients, "left", few)
     return attach_comorbidity(stays, drg_codes).select(*_feature_columns())

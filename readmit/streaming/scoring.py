@@ -3,7 +3,8 @@
 The batch table is read as a file stream.  Repeated (batch_id, hadm_id)
 pairs are dropped with streaming state, so a pair that arrives again in a
 later micro-batch is not scored twice.  Each micro-batch is scored in
-``foreachBatch`` with the model loaded once when the stream starts, and its
+``foreachBatch`` with the model loaded and the stays' features brought up to date
+once when the stream starts, so that no micro-batch reads a raw table.  Its
 rows are written to a folder named after the micro-batch id; a micro-batch
 replayed after a failure rewrites the same folder, so a restart neither
 duplicates nor loses rows.  Progress and the dedupe state live in the
@@ -19,8 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readmit.plans.model_jobs import load_model, score_batches
-from readmit.session import dataset_tag, work_path
+from readmit.plans.feature_store import refresh_store, score_from_store
+from readmit.plans.model_jobs import load_model
+from readmit.session import dataset_tag, materialize, work_path
 from readmit.sources import versioned
 from readmit.sources.tables import DISCHARGE_BATCHES
 
@@ -47,6 +49,7 @@ def score_batches_stream(spark: SparkSession, source_dir: str, stream_dir: str |
     ``source_dir``.  Calling it again resumes from the checkpoint.
     """
     model, _ = load_model(spark, source_dir)
+    features = materialize(refresh_store(spark, source_dir), "stay-features")
     base = output_dir or work_path(spark, "streams", dataset_tag(source_dir), "batch_scores")
 
     pairs = (
@@ -57,7 +60,7 @@ def score_batches_stream(spark: SparkSession, source_dir: str, stream_dir: str |
     )
 
     def score_micro_batch(batch: DataFrame, epoch_id: int) -> None:
-        score_batches(spark, source_dir, batch, model).write.mode("overwrite").parquet(
+        score_from_store(model, features, batch).write.mode("overwrite").parquet(
             f"{base}/data/epoch={epoch_id}"
         )
 

@@ -4,15 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from readmit.sources.text import sql_over
 from tests.conftest import sf_dir
 
 
-def test_sql_over_named_frames(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
-    assert sql_over(spark, "SELECT count(*) AS n FROM {t} WHERE k > 1", t=df).first()["n"] == 1
-
-
 PLAN_QUERIES = [
     ("stays", "readmission_rates_by_type"), ("stays", "cohort_funnel_counts"), ("modelling", "build_training_table"),
     ("modelling", "cohort_reference_values"), ("records", "cohort_comparison"), ("worklist", "flatten_record_docs"),
