@@ -5,16 +5,19 @@ least hash lies at the same shingle form one window of the text's Cartesian
 tree; a text of n shingles has about 2n / t windows that hold runs of t or
 more.  Two passages with equal least hashes lie in windows with equal keys, so
 an equi-join on keys finds passages that share a signature, for several hash
-functions.  The windows' shingles are then compared.
+functions.  The shingles around the common one are then compared.
 
 Each signature's documents are first compared with the smallest one.  That may
 only share a phrase with them, or be a looser copy.  Those that it does not
-match are therefore grouped again, by the least hashes of the shingles beside
-the common one, and compared with the smallest other document of each group.
+match are grouped again, by the least hashes of the shingles beside the common
+one, and compared with ever more members of their finer groups until nobody is
+left to compare.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -23,10 +26,8 @@ from readmit.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from readmit.session import materialize
 
 HASHES = 6  # passages of equal length with 80 % common shingles share 2/3 of their union: all miss with a chance of (1/3)**6
-SIDE_HASHES = 3  # least hashes taken on either side of a window's least shingle
-BESIDE = [f"{side}{k}" for k in range(SIDE_HASHES) for side in ("left", "right")]
+SIDE_HASHES = 3  # least hashes on either side of a window's least shingle, of which copies share two
 LEAST_WORDS = 50
-BROADCAST_ROWS = 2_000_000
 
 
 def _slide(pick, values: np.ndarray, size: int) -> np.ndarray:
@@ -60,15 +61,13 @@ def compact_windows(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return least[good], first[good], last[good]
 
 
-def _windows(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
-    """Keys of all compact windows: key, doc_id, the shingles from lo to hi, the least one's place and the least hashes beside it.
+def _values(hashes: np.ndarray, seed: int) -> np.ndarray:
+    """The values of shingles under one hash function; never zero."""
+    return mix(hashes + np.uint64(seed + 1)) | np.uint64(1)
 
-    A passage reaches half its least size to the left or right of any of its
-    shingles, so copies agree on one side at least.  A side that the window
-    cuts off is 0.
-    """
-    half = size // 2 + 1
-    edge = np.full(half - 1, -1, np.int64).view(np.uint64)
+
+def _windows(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
+    """Keys of all compact windows, with the document and the place of the window's least shingle."""
 
     def found(batches):
         for batch in batches:
@@ -79,26 +78,43 @@ def _windows(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(to) - 1), np.diff(to))
                 place = np.arange(len(hashes)) + owner + 1  # leaves a zero before each text
                 text_at = to[:-1] + np.arange(len(to) - 1) + 1
-                orders, sides = [], []
                 for seed in range(HASHES):
                     values = np.zeros(len(hashes) + len(to), np.uint64)
-                    values[place] = mix(hashes + np.uint64(seed + 1)) | np.uint64(1)
-                    orders.append(values)
-                    sides.append(_slide(np.minimum, np.concatenate((edge, values, edge)), half))
-                for seed, values in enumerate(orders):
-                    least, lo, hi = compact_windows(values, size)
+                    values[place] = _values(hashes, seed)
+                    least, _, _ = compact_windows(values, size)
                     text = np.searchsorted(text_at, least, "right") - 1
                     key = mix(values[least] + np.uint64(seed)).view(np.int64)
-                    beside = []
-                    for k in range(1, SIDE_HASHES + 1):
-                        side = sides[(seed + k) % HASHES]
-                        beside += [np.where(least - lo >= half - 1, side[least], 0), np.where(hi - least >= half - 1, side[least + half - 1], 0)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(key), pa.array(ids[row + text]), *(pa.array((x - text_at[text]).astype(np.int32)) for x in (lo, hi, least)),
-                         *(pa.array((x >> np.uint64(32)).astype(np.uint32).view(np.int32)) for x in beside)],
-                        ["key", "doc_id", "lo", "hi", "at", *BESIDE])
+                    yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[row + text]), pa.array((least - text_at[text]).astype(np.int32))], ["key", "doc_id", "at"])
+
+    return docs.mapInArrow(found, "key long, doc_id long, at int")
 
-    return docs.mapInArrow(found, "key long, doc_id long, lo int, hi int, at int, " + ", ".join(f"{c} int" for c in BESIDE))
+
+def _finer(windows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Finer keys (key, doc_id, at, open) from a window's key and two least hashes beside its shingle.
+
+    A passage reaches half its least size to the left or right of any of its
+    shingles, so copies agree on one side at least.  Two hashes keep documents
+    apart that share no more than the phrase around the shingle.
+    """
+    half = size // 2 + 1
+
+    def found(batches):
+        for batch in batches:
+            for doc, shingles, rows in zip(batch["doc_id"].to_pylist(), batch["shingles"], batch["windows"]):
+                hashes = np.frombuffer(shingles.as_buffer(), np.uint32).astype(np.uint64)
+                key, at, open_ = (rows.values.field(name).to_numpy(zero_copy_only=False) for name in ("key", "at", "open"))
+                if len(hashes) < half:
+                    continue
+                least = [_slide(np.minimum, _values(hashes, HASHES + k), half) for k in range(SIDE_HASHES)]
+                for pair, (one, other) in enumerate(combinations(least, 2)):
+                    for side, start in enumerate((at - half + 1, at)):
+                        whole = (start >= 0) & (start < len(one))
+                        beside = mix(one[start[whole]] + np.uint64(2 * pair + side)) + other[start[whole]]
+                        finer = mix(key[whole].view(np.uint64) + mix(beside)).view(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(finer), pa.array(np.full(len(finer), doc)), pa.array(at[whole]), pa.array(open_[whole])], ["key", "doc_id", "at", "open"])
+
+    listed = windows.groupBy("doc_id").agg(F.collect_list(F.struct("key", "at", "open")).alias("windows"))
+    return listed.join(texts, "doc_id").mapInArrow(found, "key long, doc_id long, at int, open boolean")
 
 
 def common_passages(x: np.ndarray, y: np.ndarray, size: int) -> list[tuple[int, int, float]]:
@@ -128,36 +144,25 @@ def common_passages(x: np.ndarray, y: np.ndarray, size: int) -> list[tuple[int,
     return sorted(out)
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """Marks a stored table for broadcasting if it has few rows; a larger one is joined by shuffling."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
-def _first_holders(windows: DataFrame) -> DataFrame:
-    """Keys that several documents have: the number of windows, and the smallest document with its first one."""
-    return (
-        windows.groupBy("key").agg(F.min(F.struct("doc_id", "lo", "hi")).alias("match"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
-        .where("match.doc_id < last")
-        .select("key", "holders", F.col("match.doc_id").alias("match_doc_id"), F.col("match.lo").alias("match_lo"), F.col("match.hi").alias("match_hi")))
-
-
 def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shingle_words: int = 5) -> DataFrame:
     """Passages of ``least_words`` or more words that a document shares with an earlier one.
 
     Returns doc_id, first_word and end_word of the passage (words from 0, the
     end exclusive), match_doc_id (a document with a smaller id that has it)
-    and likeness (the share of its shingles found there, 0.8 or more).  Each
-    signature's documents are compared with the smallest one that has it, and
-    if that fails with the smallest ones of finer groups, so the work grows
-    with the documents, not with their pairs.  Null, empty and
+    and likeness (the share of its shingles found there, 0.8 or more).  A
+    document is compared further only where no passage was found yet, so the
+    work grows with the documents, not with their pairs.  Null, empty and
     short texts have no passages; repeats within one document don't count, and
     rows that repeat a doc_id are taken as one document.
     """
     size = least_words - shingle_words + 1
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    windows = _windows(docs, shingle_words, size)
-    shared = materialize(_first_holders(windows), "shared-windows")
-    holders = materialize(windows.join(_small(shared), "key").where("doc_id != match_doc_id"), "window-holders")
+    # Both sides of the join read the same shuffled windows.
+    windows = _windows(docs, shingle_words, size).repartition("key")
+    heads = (
+        windows.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("match"), F.max("doc_id").alias("last"), F.count("*").alias("holders"))
+        .where("match.doc_id < last").drop("last"))
+    holders = materialize(windows.join(heads, "key"), "window-holders")
 
     def shingled(batches):
         for batch in batches:
@@ -178,30 +183,49 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     names, types = ["doc_id", "first_word", "end_word", "match_doc_id", "likeness"], [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.float64()]
-    ids = materialize(holders.select("doc_id").union(shared.select("match_doc_id")).distinct(), "compared-documents")
-    texts = materialize(docs.join(_small(ids), "doc_id", "left_semi").mapInArrow(shingled, "doc_id long, shingles binary"), "shingle-sequences")
-    part = lambda lo, hi: F.substring("shingles", F.col(lo) * 4 + 1, (F.col(hi) - F.col(lo) + 1) * 4)
+    ids = materialize(holders.select("doc_id").distinct(), "compared-documents")
+    texts = materialize(docs.join(ids, "doc_id", "left_semi").mapInArrow(shingled, "doc_id long, shingles binary"), "shingle-sequences")
 
     def matched(found: DataFrame) -> DataFrame:
+        """Compare pairs of windows (doc_id, at, match_doc_id, match_at) of different documents."""
+        start = lambda c: F.greatest(F.min(c) - (size - 1), F.lit(0))
         pairs = materialize(
-            found.groupBy("doc_id", "match_doc_id")
-            .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.min("match_lo").alias("match_lo"), F.max("match_hi").alias("match_hi")), "window-pairs")
-        matches = _small(materialize(pairs.select(F.col("match_doc_id").alias("doc_id")).distinct(), "matches"))
+            found.groupBy("doc_id", "match_doc_id").agg(
+                start("at").alias("lo"), (F.max("at") + size).alias("hi"), start("match_at").alias("match_lo"), (F.max("match_at") + size).alias("match_hi")), "window-pairs")
+        part = lambda lo, hi: F.substring("shingles", F.col(lo) * 4 + 1, (F.col(hi) - F.col(lo)) * 4)
+        left = texts.join(pairs, "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
         return materialize(
-            texts.join(_small(pairs), "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
-            .join(texts.join(matches, "doc_id", "left_semi").withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
+            left.join(texts.withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
             .select("doc_id", "match_doc_id", "lo", "x", "y")
             .mapInArrow(compared, "doc_id long, first_word int, end_word int, match_doc_id long, likeness double").distinct(), "passages")
 
-    passages = matched(holders)
-    others = holders.where("holders > 2")
-    settled = materialize(passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("passages")), "settled")
-    within = F.exists("passages", lambda p: (p["first_word"] <= F.col("at")) & (F.col("at") < p["end_word"]))
-    others = others.join(_small(settled), "doc_id", "left").withColumn("open", ~F.coalesce(within, F.lit(False))).drop("passages")
+    def marked(members: DataFrame, passages: DataFrame) -> DataFrame:
+        """Add open: whether no passage was found yet around a window's least shingle."""
+        settled = materialize(passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("passages")), "settled")
+        within = F.exists("passages", lambda p: (p["first_word"] <= F.col("at")) & (F.col("at") < p["end_word"]))
+        return members.join(settled, "doc_id", "left").withColumn("open", ~F.coalesce(within, F.lit(False))).drop("passages")
+
+    later = holders.where("doc_id != match.doc_id")
+    passages = matched(later.select("doc_id", "at", F.col("match.doc_id").alias("match_doc_id"), F.col("match.at").alias("match_at")))
+    others = marked(later.where("holders > 2").select("key", "doc_id", "at"), passages)
     open_keys = materialize(others.where("open").select("key").distinct(), "open-keys")
-    beside = F.posexplode(F.array(*BESIDE)).alias("side", "least")
-    finer = (
-        others.join(_small(open_keys), "key", "left_semi").select("key", "doc_id", "lo", "hi", "open", beside).where("least != 0")
-        .withColumn("key", F.xxhash64("key", "side", "least")).drop("side", "least"))
-    again = materialize(_first_holders(finer).join(finer.where("open").select("key").distinct(), "key", "left_semi"), "shared-finer-windows")
-    return passages.union(matched(finer.where("open").join(_small(again), "key").where("doc_id != match_doc_id"))).distinct()
+    members = materialize(_finer(others.join(open_keys, "key", "left_semi"), texts, size), "finer-windows")
+    heads_per_group = 1
+    while True:
+        # Settled members may be somebody's match too, but only groups with an open one go on.
+        part = F.pmod(F.xxhash64("doc_id", F.lit(heads_per_group)), F.lit(heads_per_group))
+        groups = members.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.max("open").alias("open")).where("open and least < most")
+        members = materialize(members.join(groups.select("key"), "key", "left_semi"), "open-groups")
+        heads = materialize(members.groupBy("key", part.alias("part")).agg(F.min(F.struct("doc_id", "at", "open")).alias("head")).select("key", "head"), "group-heads")
+        if heads.isEmpty():
+            return passages
+        both = members.join(heads, "key").where("doc_id != head.doc_id")
+        # Of two documents the later one is searched for what the earlier one has.
+        is_later = F.col("doc_id") > F.col("head.doc_id")
+        pair = lambda c: (F.when(is_later, F.col(c)).otherwise(F.col(f"head.{c}")).alias(c), F.when(is_later, F.col(f"head.{c}")).otherwise(F.col(c)).alias(f"match_{c}"))
+        found = both.where(F.when(is_later, F.col("open")).otherwise(F.col("head.open"))).select(*pair("doc_id"), *pair("at"))
+        passages = materialize(passages.union(matched(found)).distinct(), "passages")
+        # A head has met its whole group.
+        met = heads.select("key", F.col("head.doc_id").alias("doc_id"))
+        members = marked(members.drop("open").join(met, ["key", "doc_id"], "left_anti"), passages)
+        heads_per_group *= 16

@@ -267,3 +267,13 @@ def test_trees_learn_and_docs_are_scored(spark, docs, empty):
     assert quality.score_quality(empty, labels).count() == 0
     assert {r.score for r in quality.score_quality(docs, labels.limit(0)).collect()} == {0.5}
     assert os.environ.get("TOKENIZER_DIR")
+
+
+def test_copies_are_found_behind_several_looser_ones(spark):
+    """Each of a few groups of copies has its own loose version of one passage; all copies point to an earlier one."""
+    base = prose(60).split()
+    loose = [[w if rng.random() > 0.12 else f"{w}{k}" for w in base] for k in range(12)]
+    texts = [f"{prose(40)} {' '.join(loose[k % 12])} {prose(40)}" for k in range(36)]
+    docs = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id for r in passages.find_repeated_passages(docs).collect()}
+    assert set(range(12, 36)) <= found
