@@ -89,12 +89,13 @@ def _windows(docs: DataFrame, shingle_words: int, size: int) -> DataFrame:
     return docs.mapInArrow(found, "key long, doc_id long, at int")
 
 
-def _finer(windows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Finer keys (key, doc_id, at, open) from a window's key and two least hashes beside its shingle.
+def _around(windows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """Add to windows (key, doc_id, at, open) what lies around their least shingle: a digest of all and finer keys.
 
-    A passage reaches half its least size to the left or right of any of its
-    shingles, so copies agree on one side at least.  Two hashes keep documents
-    apart that share no more than the phrase around the shingle.
+    Finer keys hold two least hashes of one side, which keeps documents apart
+    that share no more than a phrase.  A passage reaches half its least size to
+    the left or right of any of its shingles, so copies agree on one side at
+    least.
     """
     half = size // 2 + 1
 
@@ -103,18 +104,22 @@ def _finer(windows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
             for doc, shingles, rows in zip(batch["doc_id"].to_pylist(), batch["shingles"], batch["windows"]):
                 hashes = np.frombuffer(shingles.as_buffer(), np.uint32).astype(np.uint64)
                 key, at, open_ = (rows.values.field(name).to_numpy(zero_copy_only=False) for name in ("key", "at", "open"))
-                if len(hashes) < half:
-                    continue
-                least = [_slide(np.minimum, _values(hashes, HASHES + k), half) for k in range(SIDE_HASHES)]
+                sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_values(hashes, HASHES))))
+                around = sums[np.minimum(at + size, len(hashes))] - sums[np.maximum(at - size + 1, 0)]
+                finer = np.zeros((len(at), 2 * SIDE_HASHES), np.uint64)
+                least = [_slide(np.minimum, _values(hashes, HASHES + k), half) for k in range(SIDE_HASHES)] if len(hashes) >= half else []
                 for pair, (one, other) in enumerate(combinations(least, 2)):
                     for side, start in enumerate((at - half + 1, at)):
                         whole = (start >= 0) & (start < len(one))
                         beside = mix(one[start[whole]] + np.uint64(2 * pair + side)) + other[start[whole]]
-                        finer = mix(key[whole].view(np.uint64) + mix(beside)).view(np.int64)
-                        yield pa.RecordBatch.from_arrays([pa.array(finer), pa.array(np.full(len(finer), doc)), pa.array(at[whole]), pa.array(open_[whole])], ["key", "doc_id", "at", "open"])
+                        finer[whole, 2 * pair + side] = mix(key[whole].view(np.uint64) + mix(beside)) | np.uint64(1)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(0, finer.size + 1, finer.shape[1]), pa.int32()), pa.array(finer.ravel().view(np.int64)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(np.full(len(at), doc)), pa.array(at), pa.array(open_), pa.array(around.view(np.int64)), lists],
+                    ["key", "doc_id", "at", "open", "around", "finer"])
 
     listed = windows.groupBy("doc_id").agg(F.collect_list(F.struct("key", "at", "open")).alias("windows"))
-    return listed.join(texts, "doc_id").mapInArrow(found, "key long, doc_id long, at int, open boolean")
+    return listed.join(texts, "doc_id").mapInArrow(found, "key long, doc_id long, at int, open boolean, around long, finer array<long>")
 
 
 def common_passages(x: np.ndarray, y: np.ndarray, size: int) -> list[tuple[int, int, float]]:
@@ -209,7 +214,10 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
     passages = matched(later.select("doc_id", "at", F.col("match.doc_id").alias("match_doc_id"), F.col("match.at").alias("match_at")))
     others = marked(later.where("holders > 2").select("key", "doc_id", "at"), passages)
     open_keys = materialize(others.where("open").select("key").distinct(), "open-keys")
-    members = materialize(_finer(others.join(open_keys, "key", "left_semi"), texts, size), "finer-windows")
+    around = _around(others.join(open_keys, "key", "left_semi"), texts, size)
+    # Of settled documents that are equal around a window one is enough to compare others with.
+    distinct = around.groupBy("key", "around", F.when(F.col("open"), F.col("doc_id")).alias("own")).agg(F.min(F.struct("doc_id", "at", "open", "finer")).alias("one"))
+    members = materialize(distinct.select(F.explode("one.finer").alias("key"), "one.doc_id", "one.at", "one.open").where("key != 0"), "finer-windows")
     heads_per_group = 1
     while True:
         # Settled members may be somebody's match too, but only groups with an open one go on.
