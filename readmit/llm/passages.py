@@ -10,8 +10,8 @@ functions.  The shingles around the common one are then compared.
 Each signature's documents are first compared with the smallest one.  That may
 only share a phrase with them, or be a looser copy.  Those that it does not
 match are grouped again, by the least hashes of the shingles beside the common
-one, and compared with ever more members of their finer groups until nobody is
-left to compare.
+one, and compared with the smallest members of their finer groups.  The number of
+comparisons therefore follows the number of windows, never that of pairs.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from readmit.session import materialize
 
 HASHES = 6  # passages of equal length with 80 % common shingles share 2/3 of their union: all miss with a chance of (1/3)**6
 SIDE_HASHES = 3  # least hashes on either side of a window's least shingle, of which copies share two
+FINER_ROUNDS = 2  # members of a finer group that the others are compared with
 LEAST_WORDS = 50
 
 
@@ -197,10 +198,11 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
         pairs = materialize(
             found.groupBy("doc_id", "match_doc_id").agg(
                 start("at").alias("lo"), (F.max("at") + size).alias("hi"), start("match_at").alias("match_lo"), (F.max("match_at") + size).alias("match_hi")), "window-pairs")
+        matches = materialize(pairs.select(F.col("match_doc_id").alias("doc_id")).distinct(), "matches")
         part = lambda lo, hi: F.substring("shingles", F.col(lo) * 4 + 1, (F.col(hi) - F.col(lo)) * 4)
         left = texts.join(pairs, "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
         return materialize(
-            left.join(texts.withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
+            left.join(texts.join(matches, "doc_id", "left_semi").withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
             .select("doc_id", "match_doc_id", "lo", "x", "y")
             .mapInArrow(compared, "doc_id long, first_word int, end_word int, match_doc_id long, likeness double").distinct(), "passages")
 
@@ -218,22 +220,15 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
     # Of settled documents that are equal around a window one is enough to compare others with.
     distinct = around.groupBy("key", "around", F.when(F.col("open"), F.col("doc_id")).alias("own")).agg(F.min(F.struct("doc_id", "at", "open", "finer")).alias("one"))
     members = materialize(distinct.select(F.explode("one.finer").alias("key"), "one.doc_id", "one.at", "one.open").where("key != 0"), "finer-windows")
-    heads_per_group = 1
-    while True:
+    for _ in range(FINER_ROUNDS):
         # Settled members may be somebody's match too, but only groups with an open one go on.
-        part = F.pmod(F.xxhash64("doc_id", F.lit(heads_per_group)), F.lit(heads_per_group))
-        groups = members.groupBy("key").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.max("open").alias("open")).where("open and least < most")
-        members = materialize(members.join(groups.select("key"), "key", "left_semi"), "open-groups")
-        heads = materialize(members.groupBy("key", part.alias("part")).agg(F.min(F.struct("doc_id", "at", "open")).alias("head")).select("key", "head"), "group-heads")
-        if heads.isEmpty():
-            return passages
-        both = members.join(heads, "key").where("doc_id != head.doc_id")
-        # Of two documents the later one is searched for what the earlier one has.
-        is_later = F.col("doc_id") > F.col("head.doc_id")
-        pair = lambda c: (F.when(is_later, F.col(c)).otherwise(F.col(f"head.{c}")).alias(c), F.when(is_later, F.col(f"head.{c}")).otherwise(F.col(c)).alias(f"match_{c}"))
-        found = both.where(F.when(is_later, F.col("open")).otherwise(F.col("head.open"))).select(*pair("doc_id"), *pair("at"))
-        passages = materialize(passages.union(matched(found)).distinct(), "passages")
-        # A head has met its whole group.
-        met = heads.select("key", F.col("head.doc_id").alias("doc_id"))
-        members = marked(members.drop("open").join(met, ["key", "doc_id"], "left_anti"), passages)
-        heads_per_group *= 16
+        heads = members.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("match"), F.max("doc_id").alias("last"), F.max("open").alias("open"))
+        heads = materialize(heads.where("open and match.doc_id < last").select("key", "match"), "group-heads")
+        found = members.join(heads, "key").where("open and doc_id != match.doc_id")
+        more = matched(found.select("doc_id", "at", F.col("match.doc_id").alias("match_doc_id"), F.col("match.at").alias("match_at")))
+        # A head has met its whole group; the next smallest member follows it.
+        met = heads.select("key", F.col("match.doc_id").alias("doc_id"))
+        left = marked(members.withColumnRenamed("open", "was_open").join(met, ["key", "doc_id"], "left_anti"), more)
+        members = left.withColumn("open", F.col("open") & F.col("was_open")).drop("was_open")
+        passages = passages.union(more)
+    return passages.distinct()

@@ -123,6 +123,28 @@ def test_repeated_lines(spark, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_equal_brute_force(spark):
+    """Every later copy of a run with enough characters goes, whatever its length; copies that overlap their first run stay."""
+    texts = ["\n".join(rng.choices(["", "a", "ok.", "four", "a longer line"], k=rng.randint(1, 12))) for _ in range(40)] + ["\n".join(["ok."] * 10)]
+    first, gone = {}, set()
+    runs = [(i, a, b) for i, t in enumerate(texts) for a in range(t.count("\n") + 1) for b in range(a + 1, t.count("\n") + 2)]
+    for i, a, b in runs:
+        run = tuple(texts[i].split("\n")[a:b])
+        if sum(map(len, run)) >= 10:
+            at, line = first.setdefault(run, (i, a))
+            if at != i or line + b - a <= a:
+                gone |= {(i, n) for n in range(a, b)}
+    rows = [(i, t, "x", 1, [2], len(t)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, version string, repeated int, line array<int>, n_chars int")
+    got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
+    for i, t in enumerate(texts):
+        left = [line for n, line in enumerate(t.split("\n")) if (i, n) not in gone]
+        if "".join(left) or t == "\n".join(left):
+            assert got[i] == (i, "\n".join(left), "x", 1, [2], len("\n".join(left)))
+        else:
+            assert i not in got
+
+
 def test_passages(docs, empty):
     found = {(r.doc_id, r.match_doc_id) for r in passages.find_repeated_passages(docs).collect()}
     assert {(5, 4), (6, 4), (8, 4), (10, 9)} <= found and not {0, 1, 2, 3, 7, 11, 12, 13} & {i for pair in found for i in pair}
