@@ -10,7 +10,7 @@ functions.  The shingles around the common one are then compared.
 Each signature's documents are first compared with the smallest one.  That may
 only share a phrase with them, or be a looser copy.  Those that it does not
 match are grouped again, by the least hashes of the shingles beside the common
-one, and compared with the smallest members of their finer groups.  The number of
+one, and compared with the smallest member of each finer group.  The number of
 comparisons therefore follows the number of windows, never that of pairs.
 """
 
@@ -27,7 +27,6 @@ from readmit.session import materialize
 
 HASHES = 6  # passages of equal length with 80 % common shingles share 2/3 of their union: all miss with a chance of (1/3)**6
 SIDE_HASHES = 3  # least hashes on either side of a window's least shingle, of which copies share two
-FINER_ROUNDS = 2  # members of a finer group that the others are compared with
 LEAST_WORDS = 50
 
 
@@ -120,7 +119,7 @@ def _around(windows: DataFrame, texts: DataFrame, size: int) -> DataFrame:
                     ["key", "doc_id", "at", "open", "around", "finer"])
 
     listed = windows.groupBy("doc_id").agg(F.collect_list(F.struct("key", "at", "open")).alias("windows"))
-    return listed.join(texts, "doc_id").mapInArrow(found, "key long, doc_id long, at int, open boolean, around long, finer array<long>")
+    return listed.join(texts.hint("merge"), "doc_id").mapInArrow(found, "key long, doc_id long, at int, open boolean, around long, finer array<long>")
 
 
 def common_passages(x: np.ndarray, y: np.ndarray, size: int) -> list[tuple[int, int, float]]:
@@ -198,37 +197,27 @@ def find_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, shin
         pairs = materialize(
             found.groupBy("doc_id", "match_doc_id").agg(
                 start("at").alias("lo"), (F.max("at") + size).alias("hi"), start("match_at").alias("match_lo"), (F.max("match_at") + size).alias("match_hi")), "window-pairs")
-        matches = materialize(pairs.select(F.col("match_doc_id").alias("doc_id")).distinct(), "matches")
+        only = lambda column: texts.join(materialize(pairs.select(F.col(column).alias("doc_id")).distinct(), "paired-documents"), "doc_id", "left_semi")
         part = lambda lo, hi: F.substring("shingles", F.col(lo) * 4 + 1, (F.col(hi) - F.col(lo)) * 4)
-        left = texts.join(pairs, "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
+        # Sequences are joined by shuffling at every size; only those in a pair are shuffled.
+        left = only("doc_id").join(pairs.hint("merge"), "doc_id").withColumn("x", part("lo", "hi")).drop("shingles")
         return materialize(
-            left.join(texts.join(matches, "doc_id", "left_semi").withColumnRenamed("doc_id", "match_doc_id"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
+            left.join(only("match_doc_id").withColumnRenamed("doc_id", "match_doc_id").hint("merge"), "match_doc_id").withColumn("y", part("match_lo", "match_hi"))
             .select("doc_id", "match_doc_id", "lo", "x", "y")
             .mapInArrow(compared, "doc_id long, first_word int, end_word int, match_doc_id long, likeness double").distinct(), "passages")
 
-    def marked(members: DataFrame, passages: DataFrame) -> DataFrame:
-        """Add open: whether no passage was found yet around a window's least shingle."""
-        settled = materialize(passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("passages")), "settled")
-        within = F.exists("passages", lambda p: (p["first_word"] <= F.col("at")) & (F.col("at") < p["end_word"]))
-        return members.join(settled, "doc_id", "left").withColumn("open", ~F.coalesce(within, F.lit(False))).drop("passages")
-
     later = holders.where("doc_id != match.doc_id")
     passages = matched(later.select("doc_id", "at", F.col("match.doc_id").alias("match_doc_id"), F.col("match.at").alias("match_at")))
-    others = marked(later.where("holders > 2").select("key", "doc_id", "at"), passages)
+    settled = materialize(passages.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "end_word")).alias("passages")), "settled")
+    within = F.exists("passages", lambda p: (p["first_word"] <= F.col("at")) & (F.col("at") < p["end_word"]))
+    others = later.where("holders > 2").select("key", "doc_id", "at").join(settled, "doc_id", "left").withColumn("open", ~F.coalesce(within, F.lit(False))).drop("passages")
     open_keys = materialize(others.where("open").select("key").distinct(), "open-keys")
     around = _around(others.join(open_keys, "key", "left_semi"), texts, size)
     # Of settled documents that are equal around a window one is enough to compare others with.
     distinct = around.groupBy("key", "around", F.when(F.col("open"), F.col("doc_id")).alias("own")).agg(F.min(F.struct("doc_id", "at", "open", "finer")).alias("one"))
     members = materialize(distinct.select(F.explode("one.finer").alias("key"), "one.doc_id", "one.at", "one.open").where("key != 0"), "finer-windows")
-    for _ in range(FINER_ROUNDS):
-        # Settled members may be somebody's match too, but only groups with an open one go on.
-        heads = members.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("match"), F.max("doc_id").alias("last"), F.max("open").alias("open"))
-        heads = materialize(heads.where("open and match.doc_id < last").select("key", "match"), "group-heads")
-        found = members.join(heads, "key").where("open and doc_id != match.doc_id")
-        more = matched(found.select("doc_id", "at", F.col("match.doc_id").alias("match_doc_id"), F.col("match.at").alias("match_at")))
-        # A head has met its whole group; the next smallest member follows it.
-        met = heads.select("key", F.col("match.doc_id").alias("doc_id"))
-        left = marked(members.withColumnRenamed("open", "was_open").join(met, ["key", "doc_id"], "left_anti"), more)
-        members = left.withColumn("open", F.col("open") & F.col("was_open")).drop("was_open")
-        passages = passages.union(more)
-    return passages.distinct()
+    # Settled members may be somebody's match too, but only groups with an open one go on.
+    heads = members.groupBy("key").agg(F.min(F.struct("doc_id", "at")).alias("match"), F.max("doc_id").alias("last"), F.max("open").alias("open"))
+    heads = materialize(heads.where("open and match.doc_id < last").select("key", "match"), "group-heads")
+    found = members.where("open").join(heads, "key").where("doc_id != match.doc_id")
+    return passages.union(matched(found.select("doc_id", "at", F.col("match.doc_id").alias("match_doc_id"), F.col("match.at").alias("match_at")))).distinct()
