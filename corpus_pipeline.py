@@ -28,7 +28,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; rows that share a doc_id are one document and stay or go together."""
     groups = near_dedup.find_near_duplicates(docs)
     dropped = materialize(groups.where("not kept").select("doc_id").distinct(), "dropped-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
