@@ -105,9 +105,12 @@ def age_histogram(cohort: DataFrame, width: float = AGE_BIN_WIDTH) -> DataFrame:
     )
 
 
-def equal_width_histogram(df: DataFrame, col: str = "age", bins: int = 30) -> DataFrame:
+def equal_width_histogram(df: DataFrame, col: str = "age", bins: int = 30, digits: int = 1) -> DataFrame:
     """``bins`` equal-width bins from the column's minimum to maximum; the last bin is closed.
 
+    Values are given to ``digits`` decimals and compared with the bins' edges as
+    whole numbers, so that a value on an edge falls in the bin that it starts.
+
     When all values are equal every value falls in bin 0.  Only the two
     bounds travel to the driver (one partial aggregate); the binning and
     counting stay distributed.
@@ -120,7 +123,10 @@ def equal_width_histogram(df: DataFrame, col: str = "age", bins: int = 30) -> Da
         return grid.select("bin", F.lit(None).cast("double").alias("bin_start"),
                            F.lit(None).cast("double").alias("bin_end"), F.lit(0).cast("long").alias("rows"))
     w = (hi - lo) / bins
-    b = F.lit(0) if w == 0 else F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+    unit = 10**digits
+    least, span = round(lo * unit), round(hi * unit) - round(lo * unit)
+    steps = (F.round(F.col("v") * unit).cast("long") - least) * bins
+    b = F.lit(0) if span == 0 else F.least(F.floor(steps / span).cast("int"), F.lit(bins - 1))
     counts = values.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
     return grid.join(counts, "bin", "left").select(
         F.col("bin").cast("int"),
