@@ -30,14 +30,10 @@ OUTPUT_SCHEMA = "batch_id long, hadm_id long, readmission_risk double"
 
 
 def batch_stream(spark: SparkSession, stream_dir: str, name_glob: str = "discharge_batches*.parquet",
-                 files_per_trigger: int = 1) -> DataFrame:
-    """Discharge-batch files arriving in ``stream_dir`` as a stream."""
-    return (
-        spark.readStream.schema(DISCHARGE_BATCHES)
-        .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_dir)
-    )
+                 files_per_trigger: int = 100) -> DataFrame:
+    """Discharge batches arriving in ``stream_dir`` as a stream, as single files or as folders of files."""
+    stream = spark.readStream.schema(DISCHARGE_BATCHES).option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(f"{stream_dir}/{name_glob}")
 
 
 def score_batches_stream(spark: SparkSession, source_dir: str, stream_dir: str | None = None,

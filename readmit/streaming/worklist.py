@@ -32,14 +32,10 @@ HISTORY_COLUMNS = ["doc_id", "batch_id", "received_at", "hadm_id", "subject_id",
 
 
 def document_stream(spark: SparkSession, stream_dir: str, name_glob: str = "record_docs*.parquet",
-                    files_per_trigger: int = 1) -> DataFrame:
-    """Record-document files arriving in ``stream_dir`` as a stream."""
-    return (
-        spark.readStream.schema(RECORD_DOCS)
-        .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(stream_dir)
-    )
+                    files_per_trigger: int = 100) -> DataFrame:
+    """Record documents arriving in ``stream_dir`` as a stream, as single files or as folders of files."""
+    stream = spark.readStream.schema(RECORD_DOCS).option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(f"{stream_dir}/{name_glob}")
 
 
 def _first_entry_per_stay(entries: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def worklist_history_stream(spark: SparkSession, source_dir: str, stream_dir: st
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/table").select(*HISTORY_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(f"{base}/table").select(*HISTORY_COLUMNS)
 
 
 def worklist_snapshot_stream(spark: SparkSession, source_dir: str, stream_dir: str | None = None,

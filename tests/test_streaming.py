@@ -61,3 +61,23 @@ def test_history_and_snapshot_streams_survive_restart(spark):
     assert sorted(hist.collect()) == sorted(flat.collect())
     refreshed = worklist.refresh_worklist(spark, source).select(*snap.columns)
     assert sorted(snap.collect()) == sorted(refreshed.collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    source = sf_dir("sf0.001")
+    inbox = tempfile.mkdtemp(prefix="folders-in-")
+    for name in ("record_docs", "discharge_batches"):
+        rows = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        os.makedirs(os.path.join(inbox, f"{name}.parquet"))
+        _write_part(rows.slice(0, 1), inbox, f"{name}.parquet/part-0.parquet")
+        _write_part(rows.slice(1), inbox, f"{name}.parquet/part-1.parquet")
+    run = lambda stream: stream(spark, source, stream_dir=inbox, output_dir=tempfile.mkdtemp(prefix="folders-out-"))
+    hist, snap, scores = (run(s) for s in (worklist_history_stream, worklist_snapshot_stream, score_batches_stream))
+    assert sorted(hist.collect()) == sorted(worklist.flatten_record_docs(spark, source).select(*hist.columns).collect())
+    assert sorted(snap.collect()) == sorted(worklist.refresh_worklist(spark, source).select(*snap.columns).collect())
+    assert sorted(scores.collect()) == sorted(model_jobs.score_admissions(spark, source).collect())
+
+
+def test_history_is_empty_before_documents_arrive(spark):
+    folders = [tempfile.mkdtemp(prefix="no-docs-") for _ in range(2)]
+    assert worklist_history_stream(spark, sf_dir("sf0.001"), stream_dir=folders[0], output_dir=folders[1]).count() == 0
