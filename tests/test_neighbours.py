@@ -48,3 +48,12 @@ def test_cells_are_small_and_hold_every_vector(spark):
     cells, boxes = into_cells(vectors, 4, 20)
     assert cells.count() == len(points) and boxes.agg(F.max("n")).first()[0] <= 20
     assert into_cells(vectors.limit(0), 4)[0].count() == 0
+
+
+def test_a_common_least_value_does_not_hold_up_splitting(spark):
+    # Nine vectors of ten share the least age, the others have ages of their own.
+    ages = F.when(F.col("id") % 10 > 0, 91.0).otherwise(101 + F.col("id") / 10)
+    vectors = spark.range(400).select(
+        F.col("id").alias("vkey"), F.lit(1).cast("long").alias("mult"), F.array(F.col("id") / 100, ages).alias("features"))
+    cells, boxes = into_cells(vectors, 2, 50)
+    assert cells.count() == 400 and boxes.agg(F.max("n")).first()[0] <= 50
