@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$"
 
 # US form: month/day/year hour:minute:second AM|PM, one- or two-digit fields.
-US_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2}) (AM|PM)$"
+US_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2} [AP]M$"
 
 
 def _us_time(text: Column) -> Column:
-    """Wall-clock time from the US form, built field by field (no time zone is involved)."""
-    part = [F.regexp_extract(text, US_PATTERN, i) for i in range(8)]
-    hour12 = part[4].try_cast("int")
-    hour = F.when(part[7] == "AM", F.when(hour12 == 12, F.lit(0)).otherwise(hour12)).otherwise(
-        F.when(hour12 == 12, F.lit(12)).otherwise(hour12 + F.lit(12))
-    )
+    """Wall-clock time from the US form, built field by field (no time zone is involved).
+
+    The pattern runs once; the fields are then cut out at their separators, which
+    costs far less than a pattern search for each.
+    """
+    part = lambda value, separator, i: F.split_part(value, F.lit(separator), F.lit(i))
+    rest = part(text, "/", 3)
+    clock = part(rest, " ", 2)
+    hour12 = part(clock, ":", 1).try_cast("int")
+    hour = hour12 % 12 + F.when(text.contains("AM"), F.lit(0)).otherwise(F.lit(12))
     built = F.try_make_timestamp_ntz(
-        part[3].try_cast("int"), part[1].try_cast("int"), part[2].try_cast("int"),
-        hour, part[5].try_cast("int"), part[6].try_cast("decimal(16,6)"),
+        part(rest, " ", 1).try_cast("int"), part(text, "/", 1).try_cast("int"), part(text, "/", 2).try_cast("int"),
+        hour, part(clock, ":", 2).try_cast("int"), part(clock, ":", 3).try_cast("decimal(16,6)"),
     )
-    return F.when(text.rlike(US_PATTERN) & hour12.between(1, 12), built)
+    return F.when(text.rlike(US_PATTERN), F.when(hour12.between(1, 12), built))
 
 
 def parse_record_time(text: Column) -> Column:

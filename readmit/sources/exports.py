@@ -29,7 +29,7 @@ def _typed(name: str, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):
         empty = F.lit("") if name in EMPTY_TEXT_COLUMNS else F.lit(None)
         return F.when(text.isNull(), empty).when(text != "null", text)
-    return parse_record_time(text) if isinstance(kind, T.TimestampNTZType) else text.try_cast(kind)
+    return text.try_cast(kind)
 
 
 def scan_export(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -42,11 +42,17 @@ def scan_export(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "unreadable").csv(path)
     )
+    # Times are parsed once, by one expression for all of them: written out for each
+    # column, the code generated for a row is too long for the JVM to compile.
+    times = [f.name for f in fields if isinstance(f.dataType, T.TimestampNTZType)]
+    if times:
+        lines = lines.withColumn("times", F.transform(F.array(*times), parse_record_time))
+    values = {f.name: F.col("times")[times.index(f.name)] if f.name in times else _typed(f.name, f.dataType) for f in fields}
     misfit = F.lit(False)
     for f in fields:
         if not isinstance(f.dataType, T.StringType):
             given = F.col(f.name).isNotNull() & (F.col(f.name) != "null")
-            misfit = misfit | (given & _typed(f.name, f.dataType).isNull())
+            misfit = misfit | (given & values[f.name].isNull())
     rebuilt = F.concat_ws("|", *(F.coalesce(F.col(f.name), F.lit("")) for f in fields))
     unreadable = F.coalesce("unreadable", F.when(misfit, rebuilt))
-    return lines.select(*(_typed(f.name, f.dataType).alias(f.name) for f in fields), unreadable.alias("unreadable"))
+    return lines.select(*(value.alias(name) for name, value in values.items()), unreadable.alias("unreadable"))

@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from readmit.plans import loading
+from readmit.sources.exports import scan_export
 
 PATIENTS = "ROW_ID|SUBJECT_ID|GENDER|DOB|DOD|DOD_HOSP|DOD_SSN|EXPIRE_FLAG\n"
 ADMISSIONS = (
@@ -64,3 +65,14 @@ def test_lines_that_do_not_fit_are_set_aside(spark, loaded):
 def test_stays_take_their_patients_columns(loaded):
     rows = loading.stays_with_patients(loaded[0]["admissions"], loaded[0]["patients"]).collect()
     assert len(rows) == 3 and {(r.gender, r.dob) for r in rows} == {("M", dt.datetime(2090, 4, 10))}
+
+
+def test_every_time_column_shares_one_parsing_step(spark, capsys):
+    folder = tempfile.mkdtemp(prefix="exports-")
+    with open(os.path.join(folder, "part.psv"), "w", encoding="utf-8") as out:
+        out.write(PATIENTS + "1|10|M|4/10/2090 12:00:00 AM|12/1/2150 1:02:03 PM|null|1860-06-09 00:00:00.0|0\n")
+    rows = scan_export(spark, folder, "patients")
+    rows.explain()
+    assert 0 < capsys.readouterr().out.count("RLIKE") <= 2  # one pattern for each text form
+    row = rows.first()
+    assert (row.dob, row.dod, row.dod_hosp, row.dod_ssn) == (dt.datetime(2090, 4, 10), dt.datetime(2150, 12, 1, 13, 2, 3), None, dt.datetime(1860, 6, 9))
