@@ -106,6 +106,23 @@ def test_auc_with_ties(spark):
     assert auc_by_score_table(one_class)["auc"] is None
 
 
+def test_auc_computes_each_score_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(i):
+        calls.add(1)
+        return None if i == 0 else float(i // 2)
+
+    rows = spark.range(100).select(score("id").alias("score"), (F.col("id") % 4 > 1).cast("double").alias("label"))
+    found = auc_roc(rows)
+    assert calls.value == 100
+    # Row 0 has no score; every other pair of rows shares a score and a label.
+    pairs = [(i // 2, i % 4 > 1) for i in range(1, 100)]
+    wins = [(p > n) + (p == n) / 2 for p, a in pairs if a for n, b in pairs if not b]
+    assert found == {"rows": 99, "positives": 50, "auc": pytest.approx(sum(wins) / len(wins))}
+
+
 def _modelling_rows(spark, n=400, seed=1):
     # Rows made up for the test: the label depends on age only.
     rng = random.Random(seed)
